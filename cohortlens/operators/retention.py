@@ -161,13 +161,14 @@ def retention(terms: DataFrame, *, by: Sequence[str] = (), **kwargs) -> DataFram
 def fill_periods(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Complete cells so every cohort has one row for each period from 0 to its largest
     period, with ``cohort_retained`` 0 where there was no row."""
+    present = cells.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("period").alias("_c_period"), "cohort_retained")
     span = cells.groupBy(*keys).agg(F.max("period").alias("_max"))
     grid = span.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_max"))).alias("period"))
-    cond = [grid[k].eqNullSafe(cells[k]) for k in keys] + [grid["period"] == cells["period"]]
-    return grid.join(cells, cond, "left").select(
-        *[grid[k] for k in keys],
-        grid["period"].cast("int").alias("period"),
-        F.coalesce(cells["cohort_retained"], F.lit(0)).cast("long").alias("cohort_retained"),
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("period") == F.col("_c_period")]
+    return grid.join(present, cond, "left").select(
+        *keys,
+        F.col("period").cast("int").alias("period"),
+        F.coalesce(F.col("cohort_retained"), F.lit(0)).cast("long").alias("cohort_retained"),
     )
 
 

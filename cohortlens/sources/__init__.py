@@ -2,6 +2,7 @@ from cohortlens.sources.tables import (
     EVICTIONS_SCHEMA,
     LEGISLATORS_SCHEMA,
     TERMS_SCHEMA,
+    ensure_checkpoint_dir,
     load,
     publish_view,
     read_declared,
@@ -15,6 +16,7 @@ __all__ = [
     "LEGISLATORS_SCHEMA",
     "TERMS_SCHEMA",
     "commit_version",
+    "ensure_checkpoint_dir",
     "latest_version_path",
     "load",
     "publish_view",

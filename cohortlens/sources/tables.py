@@ -133,6 +133,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "cohortlens", *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when the cluster names none, a folder under the
+    SQL warehouse directory is set as the checkpoint folder and returned."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{base}/cohortlens/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def write_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path``, replacing any earlier version.
 
