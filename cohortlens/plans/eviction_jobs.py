@@ -161,8 +161,8 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned borough and year of execution: all rows, rows arriving more than 30
     and more than 365 days after execution, and the largest delay in whole days."""
     e = evictions(spark, tables_dir)
-    executed_utc = F.unix_date("executed_date").cast("long") * 86400
-    lag = F.floor((F.unix_micros("loaded_at") / 1_000_000 - executed_utc) / 86400).cast("int")
+    executed_us = F.unix_date("executed_date").cast("long") * F.lit(86_400_000_000)
+    lag = F.floor((F.unix_micros("loaded_at") - executed_us) / F.lit(86_400_000_000)).cast("int")
     rows = e.select(upper_trim("borough").alias("borough"), F.year("executed_date").cast("int").alias("year"), lag.alias("lag"))
     return rows.groupBy("borough", "year").agg(
         F.count(F.lit(1)).cast("long").alias("row_count"),
@@ -176,3 +176,79 @@ def monthly_docket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dockets (latest delivery each) per normalized borough and month, zero-filled over
     the extract's months; the input of the volume forecast."""
     return evictions_monthly_filled(spark, tables_dir)
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+_LATEST = (
+    "(SELECT * FROM evictions QUALIFY row_number() OVER (PARTITION BY docket_number ORDER BY loaded_at DESC) = 1)"
+)
+
+EVICTION_RECORD_COUNT_SQL = "SELECT count(*) AS records FROM evictions"
+EVICTION_DISTINCT_CASES_SQL = "SELECT count(DISTINCT court_index_number) AS count_of_evictions FROM evictions"
+EVICTION_CASES_BY_BOROUGH_SQL = (
+    "SELECT borough, count(court_index_number) AS count_of_evictions FROM evictions GROUP BY borough"
+)
+EVICTION_DISTINCT_CASES_BY_BOROUGH_SQL = """
+SELECT upper(trim(borough)) AS borough, count(DISTINCT court_index_number) AS count_of_evictions
+FROM evictions GROUP BY 1
+"""
+EVICTIONS_BY_BOROUGH_MONTH_SQL = """
+SELECT upper(trim(borough)) AS borough, CAST(date_trunc('month', executed_date) AS DATE) AS month,
+  count(DISTINCT docket_number) AS dockets, count(DISTINCT court_index_number) AS cases
+FROM evictions GROUP BY 1, 2
+"""
+EVICTIONS_TOP_MARSHALS_SQL = """
+WITH g AS (
+  SELECT marshal_first_name, marshal_last_name, count(DISTINCT docket_number) AS dockets
+  FROM evictions GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY dockets DESC, marshal_last_name, marshal_first_name) AS INTEGER)
+  AS top_rank, marshal_first_name, marshal_last_name, dockets
+FROM g ORDER BY top_rank LIMIT 10
+"""
+EVICTIONS_TOP_POSTCODES_SQL = """
+WITH g AS (
+  SELECT eviction_postcode, count(DISTINCT docket_number) AS dockets FROM evictions
+  WHERE residential_commercial = 'Residential' AND eviction_postcode IS NOT NULL AND eviction_postcode <> '0'
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY dockets DESC, eviction_postcode) AS INTEGER) AS top_rank,
+  eviction_postcode, dockets
+FROM g ORDER BY top_rank LIMIT 20
+"""
+MULTI_UNIT_CASES_SQL = """
+SELECT court_index_number, count(DISTINCT docket_number) AS dockets,
+  min(executed_date) AS first_executed, max(executed_date) AS last_executed
+FROM evictions WHERE court_index_number IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT docket_number) >= 2
+"""
+RESIDENTIAL_SHARE_BY_BOROUGH_YEAR_SQL = f"""
+SELECT upper(trim(borough)) AS borough, CAST(year(executed_date) AS INTEGER) AS year, count(*) AS dockets,
+  count(*) FILTER (WHERE residential_commercial = 'Residential') AS residential,
+  CAST(count(*) FILTER (WHERE residential_commercial = 'Residential') AS DOUBLE) / count(*) AS share
+FROM {_LATEST} GROUP BY 1, 2
+"""
+EVICTIONS_MONTHLY_FILLED_SQL = f"""
+WITH months AS (
+  SELECT CAST(m AS DATE) AS month FROM generate_series(DATE '2017-01-01', DATE '2024-11-01', INTERVAL 1 MONTH) g(m)
+),
+boroughs AS (SELECT unnest(['BROOKLYN', 'BRONX', 'QUEENS', 'MANHATTAN', 'STATEN ISLAND']) AS borough),
+counts AS (
+  SELECT upper(trim(borough)) AS borough, CAST(date_trunc('month', executed_date) AS DATE) AS month, count(*) AS n
+  FROM {_LATEST} GROUP BY 1, 2
+)
+SELECT b.borough, m.month, COALESCE(c.n, 0) AS dockets
+FROM boroughs b, months m LEFT JOIN counts c ON c.borough = b.borough AND c.month = m.month
+"""
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT upper(trim(borough)) AS borough, CAST(year(executed_date) AS INTEGER) AS year,
+    CAST(floor((epoch_us(loaded_at) - epoch_us(CAST(executed_date AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS lag
+  FROM evictions
+)
+SELECT borough, year, count(*) AS row_count, count(*) FILTER (WHERE lag > 30) AS late_30,
+  count(*) FILTER (WHERE lag > 365) AS late_365, max(lag) AS max_lag_days
+FROM r GROUP BY 1, 2
+"""

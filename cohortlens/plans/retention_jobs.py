@@ -35,10 +35,26 @@ from cohortlens.sources.tables import publish_view
 # Anchor window of the gender studies: first terms from 1917-01-01 through 1999-12-31.
 GENDER_WINDOW = (dt.date(1917, 1, 1), dt.date(1999, 12, 31))
 
-FIRST_YEAR = {"first_year": F.year("first_term").cast("int")}
-FIRST_CENTURY = {"first_century": century_of("first_term")}
-FIRST_STATE = {"first_state": F.col("state")}
-GENDER = {"gender": F.col("gender")}
+
+
+def first_year_key() -> dict:
+    """Cohort key: the calendar year of the anchor."""
+    return {"first_year": F.year("first_term").cast("int")}
+
+
+def first_century_key() -> dict:
+    """Cohort key: the century of the anchor."""
+    return {"first_century": century_of("first_term")}
+
+
+def first_state_key() -> dict:
+    """Cohort key: the state as stored of the earliest term."""
+    return {"first_state": F.col("state")}
+
+
+def gender_key() -> dict:
+    """Cohort key: gender as stored in the legislators table."""
+    return {"gender": F.col("gender")}
 
 
 def legislator_first_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,18 +131,18 @@ def imputed_term_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention_by_first_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-end retention per first-term year; published as ``YearlyLegislatorCohort``."""
-    curve = retention(terms(spark, tables_dir), anchor_keys=FIRST_YEAR, by=["first_year"])
+    curve = retention(terms(spark, tables_dir), anchor_keys=first_year_key(), by=["first_year"])
     return publish_view(curve, "YearlyLegislatorCohort")
 
 
 def retention_by_first_century(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-end retention per century of the first term."""
-    return retention(terms(spark, tables_dir), anchor_keys=FIRST_CENTURY, by=["first_century"])
+    return retention(terms(spark, tables_dir), anchor_keys=first_century_key(), by=["first_century"])
 
 
 def retention_by_first_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-end retention per state of the first term; later terms elsewhere still count."""
-    return retention(terms(spark, tables_dir), first_attrs=FIRST_STATE, by=["first_state"])
+    return retention(terms(spark, tables_dir), first_attrs=first_state_key(), by=["first_state"])
 
 
 def top_states_by_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,14 +156,14 @@ def retention_top_first_states(spark: SparkSession, tables_dir: str) -> DataFram
     """Year-end retention per first state, for the three states with the most term rows."""
     t = terms(spark, tables_dir)
     top3 = top_groups(t, ["state"], F.count(F.lit(1)), "n", 3).select(F.col("state").alias("first_state"))
-    return retention(t, first_attrs=FIRST_STATE, by=["first_state"], only=top3)
+    return retention(t, first_attrs=first_state_key(), by=["first_state"], only=top3)
 
 
 def retention_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-end retention per gender as stored; ids missing from legislators drop out.
     Published as ``GenderRetention``."""
     curve = retention(
-        terms(spark, tables_dir), entities=legislators(spark, tables_dir), dims=GENDER, by=["gender"]
+        terms(spark, tables_dir), entities=legislators(spark, tables_dir), dims=gender_key(), by=["gender"]
     )
     return publish_view(curve, "GenderRetention")
 
@@ -158,7 +174,7 @@ def retention_by_gender_1917_1999(spark: SparkSession, tables_dir: str) -> DataF
     curve = retention(
         terms(spark, tables_dir),
         entities=legislators(spark, tables_dir),
-        dims=GENDER,
+        dims=gender_key(),
         by=["gender"],
         anchor_between=GENDER_WINDOW,
     )
@@ -169,8 +185,8 @@ def _gender_state_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_cells(
         terms(spark, tables_dir),
         entities=legislators(spark, tables_dir),
-        dims=GENDER,
-        first_attrs=FIRST_STATE,
+        dims=gender_key(),
+        first_attrs=first_state_key(),
         by=["gender", "first_state"],
         anchor_between=GENDER_WINDOW,
     )
@@ -203,12 +219,12 @@ def retention_by_first_chamber(spark: SparkSession, tables_dir: str) -> DataFram
 
 def start_retention_by_first_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start-based retention per first-term year."""
-    return retention(terms(spark, tables_dir), activity="start", anchor_keys=FIRST_YEAR, by=["first_year"])
+    return retention(terms(spark, tables_dir), activity="start", anchor_keys=first_year_key(), by=["first_year"])
 
 
 def retention_matrix_by_first_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-end retention per first-term year as a matrix with periods 0..10 as columns."""
-    curve = retention(terms(spark, tables_dir), anchor_keys=FIRST_YEAR, by=["first_year"])
+    curve = retention(terms(spark, tables_dir), anchor_keys=first_year_key(), by=["first_year"])
     return pivot_periods(curve, ["first_year"], range(11), "p")
 
 
@@ -234,7 +250,7 @@ def approx_retention_by_first_year(spark: SparkSession, tables_dir: str) -> Data
     The cells are exactly those of the exact curve; counts are estimates with a 1%
     relative standard deviation, which replaces the distinct shuffle by mergeable
     sketches."""
-    cells = cohort_cells(terms(spark, tables_dir), anchor_keys=FIRST_YEAR, by=["first_year"], approx_rsd=0.01)
+    cells = cohort_cells(terms(spark, tables_dir), anchor_keys=first_year_key(), by=["first_year"], approx_rsd=0.01)
     return normalize(cells, ["first_year"])
 
 

@@ -17,7 +17,7 @@ from cohortlens.operators.graph import connected_components
 from cohortlens.operators.profiling import column_profile as profile_columns
 from cohortlens.operators.profiling import duplicate_report
 from cohortlens.plans.common import evictions, legislators, terms
-from cohortlens.sources.tables import shared_dir, write_table
+from cohortlens.sources.tables import EVICTIONS_SCHEMA, LEGISLATORS_SCHEMA, TERMS_SCHEMA, shared_dir, write_table
 
 ID = "id_bioguide"
 # Ends after this date are placeholders rather than real term ends.
@@ -137,3 +137,63 @@ def legislator_identity_components(spark: SparkSession, tables_dir: str) -> Data
     labels = connected_components(nodes, memberships, ID, "_group")
     size = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return labels.join(size, "component").select(ID, F.col("component").alias("person_id"), "component_size")
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+SCAN_LEGISLATORS_SQL = "SELECT * FROM legislators"
+SCAN_LEGISLATORS_TERMS_SQL = "SELECT * FROM legislators_terms"
+SCAN_EVICTIONS_SQL = "SELECT * FROM evictions"
+REFERENTIAL_INTEGRITY_REPORT_SQL = """
+WITH t AS (SELECT id_bioguide, count(*) AS n FROM legislators_terms GROUP BY 1),
+l AS (SELECT id_bioguide, count(*) AS n FROM legislators GROUP BY 1)
+SELECT COALESCE(t.id_bioguide, l.id_bioguide) AS id_bioguide,
+  CASE WHEN l.n IS NULL THEN 'terms_only' ELSE 'legislators_only' END AS side, COALESCE(t.n, l.n) AS row_count
+FROM t FULL OUTER JOIN l ON t.id_bioguide = l.id_bioguide
+WHERE t.n IS NULL OR l.n IS NULL
+"""
+VALIDATE_TERMS_SQL = """
+SELECT t.term_id,
+  CASE WHEN t.term_end IS NULL THEN 'no_end'
+       WHEN t.term_end < t.term_start THEN 'end_before_start'
+       WHEN t.term_end > DATE '2100-12-31' THEN 'end_too_late'
+       WHEN lower(trim(t.term_type)) IS NULL OR lower(trim(t.term_type)) NOT IN ('rep', 'sen') THEN 'bad_type'
+       WHEN t.id_bioguide NOT IN (SELECT id_bioguide FROM legislators) THEN 'unknown_id' END AS reason
+FROM (SELECT DISTINCT * FROM legislators_terms) t
+"""
+DEDUPE_LEGISLATORS_TERMS_SQL = "SELECT DISTINCT * FROM legislators_terms"
+CLEAN_LEGISLATORS_SQL = """
+SELECT DISTINCT id_bioguide, full_name, birthday,
+  CASE WHEN upper(trim(gender)) IN ('M', 'F') THEN upper(trim(gender)) END AS gender
+FROM legislators
+"""
+DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+  (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) WHERE {k} IS NOT NULL
+     GROUP BY 1 HAVING count(*) > 1)) AS conflicting_keys"""
+    for t, k in TABLE_KEYS.items()
+)
+
+
+def column_profile_sql(columns: dict[str, list[str]]) -> str:
+    """DuckDB statement of :func:`column_profile` for tables with the given columns."""
+    parts = []
+    for t, cols in columns.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                f'count("{c}") AS non_null_count, count(DISTINCT "{c}") AS distinct_count FROM {t}'
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = column_profile_sql(
+    {
+        "legislators": [f.name for f in LEGISLATORS_SCHEMA.fields],
+        "legislators_terms": [f.name for f in TERMS_SCHEMA.fields],
+        "evictions": [f.name for f in EVICTIONS_SCHEMA.fields],
+    }
+)

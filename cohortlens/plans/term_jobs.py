@@ -283,3 +283,159 @@ def approx_top_states(spark: SparkSession, tables_dir: str, share: float = 0.05)
 def top_states(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` states (as stored, NULL a group) with the most term rows."""
     return top_groups(terms(spark, tables_dir), ["state"], F.count(ID), "num_of_leg", k)
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables. Coverage of
+# dates is written as range joins against generated dates, independently of the sweeps.
+
+_YEAR_ENDS = "(SELECT make_date(CAST(y AS INTEGER), 12, 31) AS d FROM range(1770, 2024) r(y))"
+_DISTINCT_TERMS = "(SELECT DISTINCT * FROM legislators_terms)"
+_CHAMBER = "CASE WHEN lower(trim(term_type)) IN ('rep', 'sen') THEN lower(trim(term_type)) END"
+
+TERM_LENGTH_DAYS_SQL = """
+SELECT term_id, id_bioguide, term_start, term_end, CAST(term_end - term_start AS INTEGER) AS days
+FROM legislators_terms
+"""
+LEGISLATOR_TENURE_SQL = f"""
+WITH s AS (
+  SELECT id_bioguide, count(DISTINCT term_id) AS terms, min(term_start) AS first_term, max(term_end) AS last_end
+  FROM legislators_terms GROUP BY 1
+),
+y AS (
+  SELECT t.id_bioguide, count(DISTINCT ye.d) AS year_ends_served
+  FROM legislators_terms t JOIN {_YEAR_ENDS} ye ON ye.d BETWEEN t.term_start AND t.term_end GROUP BY 1
+)
+SELECT s.id_bioguide, s.terms, s.first_term, s.last_end, COALESCE(y.year_ends_served, 0) AS year_ends_served
+FROM s LEFT JOIN y USING (id_bioguide)
+"""
+ACTIVE_LEGISLATORS_BY_YEAR_SQL = f"""
+SELECT ye.d AS year_end, {_CHAMBER} AS chamber, count(DISTINCT t.id_bioguide) AS legislators
+FROM legislators_terms t JOIN {_YEAR_ENDS} ye ON ye.d BETWEEN t.term_start AND t.term_end
+GROUP BY 1, 2
+"""
+MONTHLY_ACTIVE_LEGISLATORS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS calendar_date
+  FROM generate_series(DATE '1770-01-01', DATE '2024-01-02', INTERVAL 1 DAY) g(d) WHERE day(d) = 1
+)
+SELECT c.calendar_date, count(DISTINCT t.id_bioguide) AS legislators, count(DISTINCT t.term_id) AS terms
+FROM days c JOIN legislators_terms t ON c.calendar_date BETWEEN t.term_start AND t.term_end
+GROUP BY 1
+"""
+SERVICE_SPELLS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT id_bioguide, term_id, term_start, term_end FROM legislators_terms
+  WHERE term_end IS NOT NULL AND term_end >= term_start
+),
+s AS (
+  SELECT *, max(term_end) OVER (PARTITION BY id_bioguide ORDER BY term_start, term_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM v
+),
+n AS (
+  SELECT *, sum(CASE WHEN seen IS NULL OR term_start > seen + 1 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY id_bioguide ORDER BY term_start, term_id ROWS UNBOUNDED PRECEDING) AS spell_number
+  FROM s
+)
+SELECT id_bioguide, CAST(spell_number AS INTEGER) AS spell_number, min(term_start) AS spell_start,
+  max(term_end) AS spell_end, count(DISTINCT term_id) AS terms
+FROM n GROUP BY 1, 2
+"""
+OVERLAPPING_TERMS_SQL = """
+WITH v AS (
+  SELECT DISTINCT id_bioguide, term_id, term_start, term_end FROM legislators_terms
+  WHERE term_end IS NOT NULL AND term_end >= term_start
+),
+pairs AS (
+  SELECT a.id_bioguide, count(*) AS overlapping_pairs FROM v a JOIN v b
+    ON a.id_bioguide = b.id_bioguide AND a.term_id < b.term_id
+   AND a.term_start <= b.term_end AND b.term_start <= a.term_end
+  GROUP BY 1
+),
+ev AS (
+  SELECT id_bioguide, term_start AS d, 0 AS k, term_id, 1 AS step FROM v
+  UNION ALL SELECT id_bioguide, term_end, 1, term_id, -1 FROM v
+),
+conc AS (
+  SELECT id_bioguide, max(o) AS max_concurrent FROM (
+    SELECT id_bioguide, sum(step) OVER (PARTITION BY id_bioguide ORDER BY d, k, term_id
+      ROWS UNBOUNDED PRECEDING) AS o FROM ev) GROUP BY 1
+)
+SELECT p.id_bioguide, p.overlapping_pairs, CAST(c.max_concurrent AS INTEGER) AS max_concurrent
+FROM pairs p JOIN conc c USING (id_bioguide)
+"""
+STATE_SWITCHERS_SQL = """
+WITH c AS (SELECT id_bioguide, term_id, term_start, upper(trim(state)) AS st FROM legislators_terms),
+f AS (
+  SELECT id_bioguide, st AS first_state FROM c WHERE st IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_bioguide ORDER BY term_start, term_id) = 1
+)
+SELECT c.id_bioguide, count(DISTINCT c.st) AS states, f.first_state
+FROM c JOIN f USING (id_bioguide) GROUP BY c.id_bioguide, f.first_state HAVING count(DISTINCT c.st) >= 2
+"""
+PARTY_SWITCH_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT id_bioguide, party,
+    lag(party) OVER (PARTITION BY id_bioguide ORDER BY term_start, term_id) AS prev_party
+  FROM {_DISTINCT_TERMS}
+)
+SELECT prev_party AS from_party, party AS to_party, count(*) AS switches, count(DISTINCT id_bioguide) AS legislators
+FROM p WHERE prev_party IS NOT NULL AND party IS NOT NULL AND prev_party <> party GROUP BY 1, 2
+"""
+TERMS_BY_STATE_DECADE_SQL = """
+SELECT state, CAST(year(term_start) // 10 * 10 AS INTEGER) AS decade,
+  count(DISTINCT term_id) AS terms, count(DISTINCT id_bioguide) AS legislators
+FROM legislators_terms GROUP BY 1, 2
+"""
+TOP_PARTIES_BY_LEGISLATORS_SQL = """
+WITH g AS (
+  SELECT party, count(DISTINCT id_bioguide) AS legislators, count(DISTINCT term_id) AS terms
+  FROM legislators_terms WHERE party IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY legislators DESC, party) AS INTEGER) AS top_rank, party, legislators, terms
+FROM g ORDER BY top_rank LIMIT 10
+"""
+SURVIVORSHIP_BY_FIRST_CENTURY_SQL = """
+WITH a AS (
+  SELECT id_bioguide, CAST((year(min(term_start)) - 1) // 100 + 1 AS INTEGER) AS first_century,
+    year(max(term_start)) - year(min(term_start)) AS survived
+  FROM legislators_terms GROUP BY 1
+),
+p AS (SELECT DISTINCT first_century, CAST(unnest(range(0, survived + 1)) AS INTEGER) AS period FROM a),
+sz AS (SELECT first_century, count(*) AS cohort_size FROM a GROUP BY 1)
+SELECT p.first_century, p.period, sz.cohort_size,
+  (SELECT count(*) FROM a WHERE a.first_century = p.first_century AND a.survived >= p.period) AS cohort_retained,
+  CAST((SELECT count(*) FROM a WHERE a.first_century = p.first_century AND a.survived >= p.period) AS DOUBLE)
+    / sz.cohort_size AS pct_retained
+FROM p JOIN sz USING (first_century)
+"""
+RETURNSHIP_REP_TO_SEN_SQL = f"""
+WITH f AS (
+  SELECT id_bioguide, term_start AS first_term, {_CHAMBER} AS first_chamber FROM legislators_terms
+  QUALIFY row_number() OVER (PARTITION BY id_bioguide ORDER BY term_start, term_id) = 1
+),
+s AS (
+  SELECT f.id_bioguide, min(t.term_start) AS first_sen FROM f JOIN legislators_terms t USING (id_bioguide)
+  WHERE {_CHAMBER.replace("term_type", "t.term_type")} = 'sen' AND t.term_start > f.first_term GROUP BY 1
+)
+SELECT CAST((year(f.first_term) - 1) // 100 + 1 AS INTEGER) AS first_century, count(*) AS cohort_size,
+  count(s.first_sen) AS became_sen,
+  count(*) FILTER (WHERE year(s.first_sen) - year(f.first_term) <= 10) AS became_sen_10y,
+  CAST(count(s.first_sen) AS DOUBLE) / count(*) AS pct
+FROM f LEFT JOIN s USING (id_bioguide) WHERE f.first_chamber = 'rep' GROUP BY 1
+"""
+AGE_AT_FIRST_TERM_BY_CENTURY_SQL = """
+WITH a AS (SELECT id_bioguide, min(term_start) AS first_term FROM legislators_terms GROUP BY 1),
+p AS (SELECT DISTINCT id_bioguide, birthday FROM legislators WHERE birthday IS NOT NULL),
+g AS (
+  SELECT CAST((year(a.first_term) - 1) // 100 + 1 AS INTEGER) AS first_century, a.id_bioguide,
+    year(a.first_term) - year(p.birthday)
+      - CASE WHEN month(a.first_term) < month(p.birthday)
+               OR (month(a.first_term) = month(p.birthday) AND day(a.first_term) < day(p.birthday))
+             THEN 1 ELSE 0 END AS age
+  FROM a JOIN p USING (id_bioguide)
+)
+SELECT first_century, count(DISTINCT id_bioguide) AS legislators, CAST(min(age) AS INTEGER) AS min_age,
+  CAST(max(age) AS INTEGER) AS max_age, avg(age) AS avg_age
+FROM g GROUP BY 1
+"""
