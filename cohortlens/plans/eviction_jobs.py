@@ -23,6 +23,8 @@ from cohortlens.operators.profiling import (
     top_groups,
 )
 from cohortlens.plans.common import evictions
+from cohortlens.sources.tables import EVICTIONS_SCHEMA, shared_dir
+from cohortlens.sources.versioned import commit_version, read_latest
 
 CASE = "court_index_number"
 DOCKET = "docket_number"
@@ -38,6 +40,21 @@ def latest_deliveries(df: DataFrame) -> DataFrame:
     return latest_per_key(df, DOCKET, "loaded_at")
 
 
+def upsert_latest(updates: DataFrame, root: str) -> DataFrame:
+    """Merge ``updates`` into the current evictions table under ``root``: each docket
+    keeps its row with the greatest ``loaded_at``, so an older delivery never replaces a
+    newer one and applying the same rows again leaves the content unchanged. Writes the
+    merged table as the next snapshot and returns it."""
+    current = read_latest(updates.sparkSession, root, EVICTIONS_SCHEMA)
+    rows = updates if current is None else current.unionByName(updates)
+    return commit_version(latest_deliveries(rows), root)
+
+
+def dedupe_evictions_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert the extract into the current evictions table (latest delivery per docket)."""
+    return upsert_latest(evictions(spark, tables_dir), root or shared_dir(spark, "evictions_current"))
+
+
 def eviction_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in the extract, every repeat and re-delivery included."""
     return record_count(evictions(spark, tables_dir), "records")
@@ -181,8 +198,14 @@ def monthly_docket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named like the tables.
 
+# Ties on loaded_at go to the greatest remaining columns in table order, nulls lowest,
+# which is how Spark orders the structs compared by ``latest_per_key``.
+_TIE_ORDER = ", ".join(
+    f"{f.name} DESC NULLS LAST" for f in EVICTIONS_SCHEMA.fields if f.name not in ("docket_number", "loaded_at")
+)
 _LATEST = (
-    "(SELECT * FROM evictions QUALIFY row_number() OVER (PARTITION BY docket_number ORDER BY loaded_at DESC) = 1)"
+    "(SELECT * FROM evictions QUALIFY row_number() OVER (PARTITION BY docket_number "
+    f"ORDER BY loaded_at DESC, {_TIE_ORDER}) = 1)"
 )
 
 EVICTION_RECORD_COUNT_SQL = "SELECT count(*) AS records FROM evictions"
@@ -252,3 +275,8 @@ SELECT borough, year, count(*) AS row_count, count(*) FILTER (WHERE lag > 30) AS
   count(*) FILTER (WHERE lag > 365) AS late_365, max(lag) AS max_lag_days
 FROM r GROUP BY 1, 2
 """
+DEDUPE_EVICTIONS_LATEST_SQL = f"SELECT * FROM {_LATEST}"
+STREAM_EVICTIONS_DAILY_SQL = """
+SELECT upper(trim(borough)) AS borough, executed_date, count(DISTINCT docket_number) AS dockets
+FROM evictions GROUP BY 1, 2
+"""
