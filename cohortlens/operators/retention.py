@@ -9,11 +9,12 @@ period. Two notions of activity are supported:
   inclusive, clamped to the calendar's year ends). A spell covering no year end, or with
   a missing or earlier end, counts in period 0.
 
-Plan shape (see :func:`cohort_cells`): spells are first reduced to distinct
+Plan shape (see :func:`cohort_cells`): spells are expanded once and reduced to distinct
 ``(id, year)`` rows with map-side partial aggregation, so no entity contributes more rows
-than there are calendar years, however many spells it has. Anchors are aggregated from
-that reduced table, joined back on the id, and the cells are distinct counts per cohort
-and period. Only the first aggregate sees one row per spell.
+than there are calendar years, however many spells it has. Anchors are a separate
+aggregate over the unexpanded spells (a hash aggregate of ``min(start)``, or of the
+earliest spell's struct when first-spell attributes are cohort keys). The two are joined
+on the id, and the cells are distinct counts per cohort and period.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def entity_years(
     year end. Rows with a NULL id or start are dropped first."""
     attrs = dict(first_attrs or {})
     base = terms.where(F.col(id_col).isNotNull() & F.col(start).isNotNull())
-    years = activity_years(terms, activity, end, first_year, last_year, start)
+    years = activity_years(base, activity, end, first_year, last_year, start)
     y = F.explode_outer(years) if activity == "year_end" else years
     rows = base.select(F.col(id_col), y.alias("year"), first_row_struct(attrs, start, order_id).alias("_r"))
     return rows.groupBy(id_col, "year").agg(F.min("_r").alias("_first"))
@@ -106,13 +107,19 @@ def cohort_cells(
     if unknown:
         raise ValueError(f"cohort keys {unknown} are not defined by anchor_keys, first_attrs or dims")
 
-    years = entity_years(terms, activity, first_attrs, end, first_year, last_year, id_col=id_col)
-    anchors = years.groupBy(id_col).agg(F.min("_first").alias("_first"))
-    anchors = anchors.select(
-        id_col,
-        F.col("_first._start").alias("first_term"),
-        *[F.col(f"_first.{k}").alias(k) for k in first_attrs],
-    )
+    base = terms.where(F.col(id_col).isNotNull() & F.col(START).isNotNull())
+    year = activity_years(base, activity, end, first_year, last_year)
+    y = F.explode_outer(year) if activity == "year_end" else year
+    years = base.select(id_col, y.alias("year")).distinct()
+    if first_attrs:
+        first = F.min(first_row_struct(first_attrs)).alias("_first")
+        anchors = base.groupBy(id_col).agg(first).select(
+            id_col,
+            F.col("_first._start").alias("first_term"),
+            *[F.col(f"_first.{k}").alias(k) for k in first_attrs],
+        )
+    else:
+        anchors = base.groupBy(id_col).agg(F.min(START).alias("first_term"))
     if anchor_between is not None:
         lo, hi = anchor_between
         anchors = anchors.where(F.col("first_term").between(F.lit(lo), F.lit(hi)))
