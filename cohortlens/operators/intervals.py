@@ -12,7 +12,7 @@ of buckets per entity, not by the entity's row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,20 +35,39 @@ def running(
 
     ``order`` must make the order total within a bucket. A running sum over no rows is 0
     and a running max over no rows is NULL."""
-    agg = _AGGS[how]
+    return running_many(df, entity, bucket, order, {out: (value, how)}, inclusive)
+
+
+def running_many(
+    df: DataFrame,
+    entity: Sequence[str],
+    bucket: str,
+    order: Sequence[Column],
+    outputs: Mapping[str, tuple[Column, str]],
+    inclusive: bool = True,
+) -> DataFrame:
+    """Several running aggregates over the same order in one pass: ``outputs`` maps each
+    new column to ``(value, how)``. One window over the buckets, one summary of the
+    buckets and one join, however many aggregates."""
     keys = [*entity, bucket]
     last = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-    local = df.withColumn("_local", agg(value).over(w_in))
-    totals = df.groupBy(*keys).agg(agg(value).alias("_total"))
     w_prev = Window.partitionBy(*entity).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*keys, agg("_total").over(w_prev).alias("_before"))
+    names = list(outputs)
+    local = df.select("*", *[_AGGS[how](value).over(w_in).alias(f"_local{i}") for i, (value, how) in enumerate(outputs.values())])
+    totals = df.groupBy(*keys).agg(*[_AGGS[how](value).alias(f"_total{i}") for i, (value, how) in enumerate(outputs.values())])
+    prefix = totals.select(
+        *keys, *[_AGGS[how](f"_total{i}").over(w_prev).alias(f"_before{i}") for i, (_, how) in enumerate(outputs.values())]
+    )
     joined = local.join(prefix, keys, "inner")
-    if how == "sum":
-        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_before"), F.col("_local"))
-    return joined.withColumn(out, combined).drop("_local", "_before")
+    combined = []
+    for i, (name, (_, how)) in enumerate(zip(names, outputs.values())):
+        before, here = F.col(f"_before{i}"), F.col(f"_local{i}")
+        if how == "sum":
+            combined.append((F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0))).alias(name))
+        else:
+            combined.append(F.greatest(before, here).alias(name))
+    return joined.select(*df.columns, *combined)
 
 
 def previous_row(
@@ -129,9 +148,12 @@ def overlap_summary(df: DataFrame, entity: Sequence[str], start: str, end: str,
     events = starts.unionByName(ends).withColumn("_bucket", F.year("_date"))
     order = [F.col("_date"), F.col("_kind"), F.col("_tie")]
     # Starts on a day come before ends on that day: intervals touching on one day overlap.
-    swept = running(events, ent, "_bucket", order, F.col("_step"), how="sum", out="_open")
-    counted = running(
-        swept, ent, "_bucket", order, F.when(F.col("_kind") == 0, 1).otherwise(0), how="sum", out="_starts"
+    counted = running_many(
+        events,
+        ent,
+        "_bucket",
+        order,
+        {"_open": (F.col("_step"), "sum"), "_starts": (F.when(F.col("_kind") == 0, 1).otherwise(0), "sum")},
     )
     at_end = counted.where(F.col("_kind") == 1).select(*ent, "_tie", F.col("_starts").alias("_n_end"))
     at_start = counted.where(F.col("_kind") == 0).select(*ent, "_tie", F.col("_starts").alias("_pos"))
