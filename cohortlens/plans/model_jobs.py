@@ -17,13 +17,25 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.clean import chamber
 from cohortlens.operators.anchor import first_terms
-from cohortlens.operators.intervals import previous_row
+from cohortlens.operators.intervals import previous_row, running
 from cohortlens.plans.eviction_jobs import EXTRACT_LAST_MONTH, evictions_monthly_filled
 from cohortlens.sources.tables import ensure_checkpoint_dir
 from cohortlens.plans.term_jobs import LATEST_PLAUSIBLE_END, distinct_terms, valid_intervals
 
 ID = "id_bioguide"
-FEATURES = ["is_sen", "length_days", "start_year", "years_in_office", "short_term", "special", "appointed", "party_known"]
+FEATURES = [
+    "is_sen",
+    "length_days",
+    "start_year",
+    "years_in_office",
+    "short_term",
+    "special",
+    "appointed",
+    "party_known",
+    "prior_terms",
+    "gap_before",
+    "continuing",
+]
 
 
 def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int = 3) -> DataFrame:
@@ -43,13 +55,20 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
         (-F.col("term_id")).alias("_rid"),
         F.col("term_start").alias("next_start"),
     )
-    paired = previous_row(rev, [ID], "_bucket", ["_rs", "_rid"], ["next_start"], prefix="p_")
+    paired = previous_row(rev, [ID], "_bucket", ["_rs", "_rid"], ["next_start"], prefix="p_").drop(
+        "_bucket", "_rs", "_rid"
+    )
+    # History up to this term: the terms before it and the gap since the previous one.
+    fwd = paired.withColumn("_bucket", F.year("term_start")).withColumn("prev_end", F.col("term_end"))
+    fwd = previous_row(fwd, [ID], "_bucket", ["term_start", "term_id"], ["prev_end"], prefix="h_")
+    fwd = running(fwd, [ID], "_bucket", [F.col("term_start"), F.col("term_id")], F.lit(1), inclusive=False, out="_prior")
     anchors = first_terms(t)
     horizon = t.agg(F.max("term_start")).first()[0]
     known_until = F.add_months(F.lit(horizon), -12 * within_years)
     length = F.datediff("term_end", "term_start")
     nominal = F.when(F.col("chamber") == "sen", 6 * 365).otherwise(2 * 365)
-    out = paired.join(anchors, ID).select(
+    gap = F.datediff("term_start", "h_prev_end")
+    out = fwd.join(anchors, ID).select(
         ID,
         "term_id",
         "term_end",
@@ -61,6 +80,9 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
         (F.col("how") == "special-election").cast("double").alias("special"),
         (F.col("how") == "appointment").cast("double").alias("appointed"),
         F.col("party").isNotNull().cast("double").alias("party_known"),
+        F.col("_prior").cast("double").alias("prior_terms"),
+        F.least(F.coalesce(gap, F.lit(3650)), F.lit(3650)).cast("double").alias("gap_before"),
+        (F.coalesce(gap, F.lit(9999)) <= 1).cast("double").alias("continuing"),
         F.col("p_next_start").alias("next_start"),
         (F.col("p_next_start").isNotNull() & (F.col("p_next_start") <= F.add_months("term_end", 12 * within_years)))
         .cast("double")
