@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ID = "id_bioguide"
@@ -52,26 +52,3 @@ def anchors_with_attributes(
         F.col("_first._start").alias("first_term"),
         *[F.col(f"_first.{name}").alias(name) for name in attrs],
     )
-
-
-def tag_first_attributes(
-    terms: DataFrame,
-    attrs: Mapping[str, Column],
-    id_col: str = ID,
-    start: str = START,
-    order_id: str = ORDER_ID,
-) -> DataFrame:
-    """Every row of ``terms`` with its entity's ``first_term`` and first-spell ``attrs``.
-
-    The per-entity summary is aggregated first and joined back on the id, so repeated and
-    skewed ids are summarized map-side; adaptive execution splits a hot id's partition on
-    the row side of the join.
-    """
-    summary = anchors_with_attributes(terms, attrs, id_col, start, order_id)
-    return terms.join(summary, on=id_col, how="left")
-
-
-def window_first_start(terms: DataFrame, id_col: str = ID, start: str = START) -> Column:
-    """``min(start)`` over the entity's rows as a window expression, for inputs already
-    reduced to a bounded number of rows per entity."""
-    return F.min(start).over(Window.partitionBy(id_col))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import FIRST_YEAR_END, LAST_YEAR_END, year_end_years
-from cohortlens.operators.anchor import END, ID, ORDER_ID, START, first_row_struct
+from cohortlens.operators.anchor import END, ID, START, first_row_struct
 
 CURVE_COLUMNS = ("period", "cohort_size", "cohort_retained", "pct_retained")
 
@@ -48,28 +48,6 @@ def activity_years(
     raise ValueError(f"activity must be 'start' or 'year_end', not {activity!r}")
 
 
-def entity_years(
-    terms: DataFrame,
-    activity: str = "year_end",
-    first_attrs: Mapping[str, Column] | None = None,
-    end: Column | None = None,
-    first_year: int = FIRST_YEAR_END,
-    last_year: int = LAST_YEAR_END,
-    id_col: str = ID,
-    start: str = START,
-    order_id: str = ORDER_ID,
-) -> DataFrame:
-    """Distinct ``(id, year)`` activity rows, each with the earliest spell (as a struct
-    ``_first``) among the spells producing it. ``year`` is NULL for a spell covering no
-    year end. Rows with a NULL id or start are dropped first."""
-    attrs = dict(first_attrs or {})
-    base = terms.where(F.col(id_col).isNotNull() & F.col(start).isNotNull())
-    years = activity_years(base, activity, end, first_year, last_year, start)
-    y = F.explode_outer(years) if activity == "year_end" else years
-    rows = base.select(F.col(id_col), y.alias("year"), first_row_struct(attrs, start, order_id).alias("_r"))
-    return rows.groupBy(id_col, "year").agg(F.min("_r").alias("_first"))
-
-
 def cohort_cells(
     terms: DataFrame,
     *,

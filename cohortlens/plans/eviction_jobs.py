@@ -189,12 +189,6 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_docket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dockets (latest delivery each) per normalized borough and month, zero-filled over
-    the extract's months; the input of the volume forecast."""
-    return evictions_monthly_filled(spark, tables_dir)
-
-
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named like the tables.
 
