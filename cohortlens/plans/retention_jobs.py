@@ -20,6 +20,7 @@ from cohortlens.functions.clean import chamber, chamber_rtrim, clean_gender, imp
 from cohortlens.functions.dates import century_of, year_end_years
 from cohortlens.operators.anchor import anchors_with_attributes, first_terms
 from cohortlens.operators.profiling import top_groups
+from cohortlens.operators.skew import join_summary
 from cohortlens.operators.retention import (
     cohort_cells,
     fill_periods,
@@ -66,7 +67,8 @@ def legislator_first_term_state(spark: SparkSession, tables_dir: str) -> DataFra
     """Every term row tagged with its legislator's anchor date and first-term state."""
     t = terms(spark, tables_dir)
     summary = anchors_with_attributes(t, {"first_state": F.col("state")})
-    return t.select("term_id", "id_bioguide").join(summary, "id_bioguide", "left").select(
+    rows = t.select("term_id", "id_bioguide")
+    return join_summary(rows, summary, ["id_bioguide"], F.col("term_id")).select(
         "term_id", "id_bioguide", "first_term", "first_state"
     )
 
@@ -99,7 +101,7 @@ def term_year_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every term expanded to the December 31s (1770-2023) it covers; a term covering none
     keeps one row with a NULL ``year_end``."""
     t = terms(spark, tables_dir)
-    tagged = t.join(first_terms(t), "id_bioguide", "left")
+    tagged = join_summary(t, first_terms(t), ["id_bioguide"], F.col("term_id"))
     years = F.explode_outer(year_end_years("term_start", "term_end")).alias("y")
     return tagged.select("term_id", "id_bioguide", "first_term", "term_start", "term_end", years).select(
         "term_id",
@@ -119,7 +121,7 @@ def year_end_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def imputed_term_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each term with its end replaced by start plus 2 years (rep) or 6 years (sen)."""
     t = terms(spark, tables_dir)
-    return t.join(first_terms(t), "id_bioguide", "left").select(
+    return join_summary(t, first_terms(t), ["id_bioguide"], F.col("term_id")).select(
         "term_id",
         "id_bioguide",
         "first_term",

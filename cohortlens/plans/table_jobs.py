@@ -16,6 +16,7 @@ from cohortlens.functions.clean import CHAMBERS, clean_gender
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.profiling import column_profile as profile_columns
 from cohortlens.operators.profiling import duplicate_report
+from cohortlens.operators.skew import join_summary
 from cohortlens.plans.common import evictions, legislators, terms
 from cohortlens.sources.tables import EVICTIONS_SCHEMA, LEGISLATORS_SCHEMA, TERMS_SCHEMA, shared_dir, write_table
 
@@ -78,8 +79,8 @@ def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFr
 def term_check_reasons(t: DataFrame, known_ids: DataFrame) -> DataFrame:
     """``t`` with ``reason``: the first failed check, in the order missing end, end before
     start, end after 2100-12-31, type not rep or sen, id not filed; NULL when all pass."""
-    ids = known_ids.select(F.col(ID).alias("_known")).distinct()
-    joined = t.join(ids, t[ID] == ids["_known"], "left")
+    ids = known_ids.where(F.col(ID).isNotNull()).select(ID, F.lit(True).alias("_known")).distinct()
+    joined = join_summary(t, ids, [ID], F.col("term_id"))
     kind = F.lower(F.trim("term_type"))
     reason = (
         F.when(F.col("term_end").isNull(), "no_end")
@@ -88,7 +89,7 @@ def term_check_reasons(t: DataFrame, known_ids: DataFrame) -> DataFrame:
         .when(kind.isNull() | ~kind.isin(*CHAMBERS), "bad_type")
         .when(F.col("_known").isNull(), "unknown_id")
     )
-    return joined.select(*[t[c] for c in t.columns], reason.alias("reason"))
+    return joined.select(*t.columns, reason.alias("reason"))
 
 
 def validate_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -90,3 +90,18 @@ def test_declared_schema_mismatch_fails(spark, scratch_dir):
     with pytest.raises(ValueError, match="schema mismatch"):
         load(spark, f"{scratch_dir}/drift", "legislators_terms")
     assert len(TERMS_SCHEMA.fields) == 15
+
+
+def test_join_summary_matches_plain_join_with_a_hot_key(spark):
+    from cohortlens.operators.skew import join_summary
+
+    # Made-up rows: one key holds most of them, one key has no summary row.
+    rows = spark.range(5000).select(
+        F.col("id").alias("rid"),
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
+    )
+    summary = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(1, 50)], "key string, v int")
+    for how in ("left", "inner"):
+        got = sorted(tuple(r) for r in join_summary(rows, summary, ["key"], F.col("rid"), how=how, fanout=8, hot_keys=3).collect())
+        want = sorted(tuple(r) for r in rows.join(summary, "key", how).select("rid", "key", "v").collect())
+        assert got == want
