@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.skew import heaviest_keys, join_summary
 from cohortlens.sources.tables import ensure_checkpoint_dir
 
 
@@ -39,9 +40,14 @@ def connected_components(
     members = memberships.where(F.col(group).isNotNull()).select(group, node).distinct()
     members = _checkpointed(members)
     labels = _checkpointed(nodes.select(node).distinct().select(node, F.col(node).alias("component")))
+    heavy_groups = _checkpointed(heaviest_keys(members, [group], 32))
     for _ in range(max_rounds):
         group_min = members.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))
-        offered = members.join(group_min, group).groupBy(node).agg(F.min("_g").alias("_offer"))
+        offered = (
+            join_summary(members, group_min, [group], F.col(node), how="inner", hot=heavy_groups)
+            .groupBy(node)
+            .agg(F.min("_g").alias("_offer"))
+        )
         updated = labels.join(offered, node, "left").select(
             node,
             F.least(F.col("component"), F.col("_offer")).alias("component"),

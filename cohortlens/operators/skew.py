@@ -35,13 +35,15 @@ def join_summary(
     how: str = "left",
     fanout: int = 32,
     hot_keys: int = 32,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``rows`` joined (``inner`` or ``left``) to ``summary`` on ``keys``, which are unique
     in ``summary``. ``spread`` is a row expression that varies within a key (for example
     a row id) and picks the salt of a heavy key's row. Output columns: those of ``rows``
-    followed by the summary's non-key columns."""
+    followed by the summary's non-key columns. ``hot`` may pass in the result of
+    :func:`heaviest_keys` when the same rows are joined repeatedly."""
     keys = list(keys)
-    hot = F.broadcast(heaviest_keys(rows, keys, hot_keys))
+    hot = F.broadcast(hot if hot is not None else heaviest_keys(rows, keys, hot_keys))
     flagged = rows.join(hot, keys, "left")
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(fanout))).otherwise(F.lit(0)).cast("int")
     salted_rows = flagged.withColumn("_salt", salt).drop("_hot")

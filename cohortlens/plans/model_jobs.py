@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.clean import chamber
 from cohortlens.operators.anchor import first_terms
 from cohortlens.operators.intervals import previous_row, running
+from cohortlens.operators.skew import join_summary
 from cohortlens.plans.eviction_jobs import EXTRACT_LAST_MONTH, evictions_monthly_filled
 from cohortlens.sources.tables import ensure_checkpoint_dir
 from cohortlens.plans.term_jobs import LATEST_PLAUSIBLE_END, distinct_terms, valid_intervals
@@ -68,7 +69,7 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
     length = F.datediff("term_end", "term_start")
     nominal = F.when(F.col("chamber") == "sen", 6 * 365).otherwise(2 * 365)
     gap = F.datediff("term_start", "h_prev_end")
-    out = fwd.join(anchors, ID).select(
+    out = join_summary(fwd, anchors, [ID], F.col("term_id"), how="inner").select(
         ID,
         "term_id",
         "term_end",

@@ -26,6 +26,7 @@ from cohortlens.functions.dates import (
 from cohortlens.operators.anchor import anchors_with_attributes, first_terms
 from cohortlens.operators.intervals import merge_intervals, overlap_summary, previous_row
 from cohortlens.operators.profiling import top_groups
+from cohortlens.operators.skew import join_summary
 from cohortlens.plans.common import legislators, terms
 
 ID = "id_bioguide"
@@ -222,7 +223,7 @@ def returnship_rep_to_sen(spark: SparkSession, tables_dir: str, within_years: in
     firsts = anchors_with_attributes(t, {"first_chamber": chamber("term_type")}).where(F.col("first_chamber") == "rep")
     senate = t.where(chamber("term_type") == "sen").select(ID, "term_start").distinct()
     later = (
-        senate.join(firsts.select(ID, "first_term"), ID, "inner")
+        join_summary(senate, firsts.select(ID, "first_term"), [ID], F.col("term_start"), how="inner")
         .where(F.col("term_start") > F.col("first_term"))
         .groupBy(ID)
         .agg(F.min("term_start").alias("_first_sen"))
