@@ -281,7 +281,8 @@ _TERMS = "(SELECT * FROM legislators_terms WHERE id_bioguide IS NOT NULL AND ter
 _YEAR_ENDS = "(SELECT make_date(CAST(y AS INTEGER), 12, 31) AS d FROM range(1770, 2024) r(y))"
 _FIRST = (
     "(SELECT id_bioguide, term_start AS first_term, state AS first_state, party AS first_party, "
-    "CASE WHEN lower(trim(term_type)) IN ('rep', 'sen') THEN lower(trim(term_type)) END AS first_chamber "
+    "CASE WHEN lower(trim(term_type)) IN ('rep', 'sen') THEN lower(trim(term_type)) END AS first_chamber, "
+    "CASE WHEN lower(rtrim(term_type)) IN ('rep', 'sen') THEN lower(rtrim(term_type)) END AS first_chamber_rtrim "
     "FROM (SELECT *, row_number() OVER (PARTITION BY id_bioguide ORDER BY term_start, term_id) AS rn "
     f"FROM {_TERMS}) WHERE rn = 1)"
 )
@@ -440,3 +441,13 @@ TOP_STATES_BY_TERMS_SQL = """
 SELECT count(id_bioguide) AS num_of_leg, state FROM legislators_terms
 GROUP BY state ORDER BY num_of_leg DESC, state ASC NULLS FIRST LIMIT 5
 """
+
+COHORT_RETENTION_ANY_DIMENSION_SQL = _year_end_curve_sql(
+    {
+        "gender": "CASE WHEN upper(trim(l.gender)) IN ('M', 'F') THEN upper(trim(l.gender)) END",
+        "first_chamber": "a.first_chamber_rtrim",
+    },
+    join=_GENDER_JOIN,
+    where=_WINDOW,
+    end=_IMPUTED_END,
+)
