@@ -1,8 +1,10 @@
 """Inspection, profiling, validation and cleaning of the three delivered tables.
 
 Jobs that write a table take the destination from :func:`cohortlens.sources.shared_dir`
-(the cluster's checkpoint folder) unless a path is given, replace any earlier version and
-return the written rows read back.
+(the cluster's checkpoint folder) unless a path is given. Each run writes a new snapshot
+that replaces the earlier version for every reader of
+:func:`cohortlens.sources.read_table`, without deleting anything, and returns the written
+rows read back.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from cohortlens.sources.tables import (
     load,
     publish_view,
     read_declared,
+    read_table,
     shared_dir,
     write_table,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "publish_view",
     "read_declared",
     "read_latest",
+    "read_table",
     "shared_dir",
     "write_table",
 ]

@@ -145,14 +145,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def write_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path``, replacing any earlier version.
+def write_table(df: DataFrame, root: str, name: str | None = None) -> DataFrame:
+    """Write ``df`` as the newest snapshot of the table at ``root`` and return the written
+    rows read back, optionally published as view ``name``.
 
-    Returns the written table read back, optionally published as view ``name``, so the
-    caller's later steps read the stored rows rather than recomputing the plan.
-    """
-    df.write.mode("overwrite").parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    The table is replaced for every reader of :func:`read_table` without deleting or
+    overwriting anything: each write is a new snapshot folder (see
+    :mod:`cohortlens.sources.versioned`), so a failed write never damages the previous
+    version."""
+    from cohortlens.sources.versioned import commit_version
+
+    out = commit_version(df, root)
     if name:
         out = publish_view(out, name)
     return out
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a table written by :func:`write_table`, or None."""
+    from cohortlens.sources.versioned import read_latest
+
+    return read_latest(spark, root)
