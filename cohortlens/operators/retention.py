@@ -110,7 +110,9 @@ def cohort_cells(
     anchors = anchors.select(id_col, "first_term", *keys)
     if only is not None:
         cond = [anchors[k].eqNullSafe(only[k]) for k in keys if k in only.columns]
-        anchors = anchors.join(F.broadcast(only.select(*[k for k in keys if k in only.columns])), cond, "left_semi")
+        # No broadcast hint: ``only`` comes from the caller and has no size bound; Catalyst
+        # broadcasts it by its measured size when it is small, as a top-k is.
+        anchors = anchors.join(only.select(*[k for k in keys if k in only.columns]), cond, "left_semi")
 
     period = F.coalesce(F.col("year") - F.year("first_term"), F.lit(0)).cast("int").alias("period")
     active = years.select(id_col, "year").join(anchors, on=id_col, how="inner").select(id_col, *keys, period)
