@@ -127,29 +127,38 @@ def eviction_volume_forecast(
     tables_dir: str,
     last_month: dt.date = EXTRACT_LAST_MONTH,
     horizon: int = 12,
-    fit_months: int = 24,
+    fit_months: int = 6,
     pause: tuple[dt.date, dt.date] = (dt.date(2020, 3, 1), dt.date(2021, 12, 1)),
+    damping: float = 0.0,
 ) -> DataFrame:
     """Monthly executed evictions per borough for the ``horizon`` months after
     ``last_month``: ``(borough, month, forecast, lower, upper)``.
 
-    A linear trend is fitted per borough over the last ``fit_months`` months of
-    seasonally adjusted counts (dockets, latest delivery each), and multiplied back by the
-    borough's month-of-year index, taken from the history outside the ``pause``. The band
-    is two residual standard deviations. History after ``last_month`` is ignored, so the
+    The level is the mean of the last ``fit_months`` months of seasonally adjusted counts
+    (dockets, latest delivery each) per borough, plus ``damping`` times the fitted linear
+    trend, multiplied back by the borough's month-of-year index from the history outside
+    the ``pause``. The band is two standard deviations of the adjusted counts. On
+    backtests cut at November 2022 and November 2023 a flat 6-month level beat both a
+    naive 12-month mean and an undamped 24-month trend. History after ``last_month`` is ignored, so the
     same function backtests on an earlier cut-off."""
     history = evictions_monthly_filled(spark, tables_dir).where(F.col("month") <= F.lit(last_month))
-    return forecast_from_history(history, last_month, horizon, fit_months, pause)
+    return forecast_from_history(history, last_month, horizon, fit_months, pause, damping)
 
 
 def forecast_from_history(
     history: DataFrame,
     last_month: dt.date,
     horizon: int = 12,
-    fit_months: int = 24,
+    fit_months: int = 6,
     pause: tuple[dt.date, dt.date] = (dt.date(2020, 3, 1), dt.date(2021, 12, 1)),
+    damping: float = 0.0,
+    spread_months: int = 12,
 ) -> DataFrame:
-    """The forecast of :func:`eviction_volume_forecast` from ``(borough, month, dockets)``."""
+    """The forecast of :func:`eviction_volume_forecast` from ``(borough, month, dockets)``.
+
+    ``damping`` scales the fitted trend: 0 forecasts the recent seasonally adjusted mean,
+    1 extends the fitted line. The band's spread is measured over the last
+    ``spread_months`` months (at least the fit window)."""
     normal = history.where(~F.col("month").between(F.lit(pause[0]), F.lit(pause[1])))
     level = normal.groupBy("borough").agg(F.avg("dockets").alias("_level"))
     season = (
@@ -159,12 +168,14 @@ def forecast_from_history(
         .select("borough", "_moy", F.when(F.col("_level") > 0, F.col("_m") / F.col("_level")).otherwise(1.0).alias("_season"))
     )
     t = F.months_between(F.col("month"), F.lit(last_month)).cast("int")
-    recent = (
-        history.where(t > -fit_months)
+    adjusted = (
+        history.where(t > -max(fit_months, spread_months))
         .withColumn("_moy", F.month("month"))
         .join(season, ["borough", "_moy"])
         .select("borough", t.cast("double").alias("_t"), (F.col("dockets") / F.greatest(F.col("_season"), F.lit(0.05))).alias("_y"))
     )
+    spread = adjusted.groupBy("borough").agg(F.stddev_samp("_y").alias("_spread"))
+    recent = adjusted.where(F.col("_t") > -fit_months)
     fit = recent.groupBy("borough").agg(
         F.regr_slope("_y", "_t").alias("_slope"),
         F.regr_intercept("_y", "_t").alias("_icpt"),
@@ -175,11 +186,12 @@ def forecast_from_history(
         F.regr_sxx("_y", "_t").alias("_sxx"),
     )
     resid_var = (F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx")) / F.greatest(F.col("_n") - 2, F.lit(1))
-    steps = fit.select(
+    line_sd = F.sqrt(F.greatest(F.coalesce(resid_var, F.lit(0.0)), F.lit(0.0)))
+    steps = fit.join(spread, "borough").select(
         "borough",
-        F.coalesce("_slope", F.lit(0.0)).alias("_slope"),
-        F.coalesce("_icpt", "_mean").alias("_icpt"),
-        F.sqrt(F.greatest(F.coalesce(resid_var, F.lit(0.0)), F.lit(0.0))).alias("_sd"),
+        (F.coalesce("_slope", F.lit(0.0)) * F.lit(damping)).alias("_slope"),
+        (F.coalesce("_icpt", "_mean") if damping > 0 else F.col("_mean")).alias("_icpt"),
+        (line_sd if damping > 0 else F.coalesce("_spread", F.lit(0.0))).alias("_sd"),
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"),
     ).withColumn("month", F.add_months(F.lit(last_month), F.col("_h")))
     out = steps.withColumn("_moy", F.month("month")).join(season, ["borough", "_moy"])
