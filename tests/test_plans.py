@@ -17,6 +17,10 @@ JOBS = [
     tm.overlapping_terms,
     tm.service_spells,
     tm.party_switch_counts,
+    tm.returnship_rep_to_sen,
+    rj.legislator_first_term_state,
+    rj.term_year_ends,
+    rj.imputed_term_ends,
 ]
 
 
