@@ -105,3 +105,17 @@ def test_join_summary_matches_plain_join_with_a_hot_key(spark):
         got = sorted(tuple(r) for r in join_summary(rows, summary, ["key"], F.col("rid"), how=how, fanout=8, hot_keys=3).collect())
         want = sorted(tuple(r) for r in rows.join(summary, "key", how).select("rid", "key", "v").collect())
         assert got == want
+
+
+def test_calendar_generators(spark):
+    from cohortlens.functions.dates import calendar, month_series, year_ends
+
+    ye = year_ends(spark).agg(F.count(F.lit(1)), F.min("year_end"), F.max("year_end")).first()
+    assert tuple(ye) == (254, D(1770, 12, 31), D(2023, 12, 31))
+    cal = calendar(spark)
+    row = cal.agg(F.count(F.lit(1)), F.min("calendar_date"), F.max("calendar_date")).first()
+    assert tuple(row) == (92_773, D(1770, 1, 1), D(2024, 1, 2))
+    dec31 = cal.where((F.col("month_name") == "December") & (F.col("day_of_month") == 31)).count()
+    assert dec31 == 254
+    months = month_series(spark, D(2017, 1, 3), D(2024, 11, 19)).collect()
+    assert len(months) == 95 and months[0][0] == D(2017, 1, 1) and months[-1][0] == D(2024, 11, 1)
