@@ -1,14 +1,16 @@
-"""Connected components of records linked through shared group values.
+"""Connected components of linked records, for groups of any size and chains of any length.
 
-Records link when they share any group value (for example a second or third id). The
-links are kept as a bipartite membership table ``(node, group)`` rather than as pairs of
-nodes, so a group holding many records costs one row per member, never one per pair.
+Links are kept as an edge table ``(child, parent)`` with ``child > parent`` and rewritten
+by two alternating steps until nothing changes:
 
-Labels propagate as minima: each group takes the smallest label of its members, and each
-node the smallest label of its groups. After as many rounds as the longest chain of
-links, every node carries the smallest node id of its component. Each round is two joins
-and two aggregates; the labels are checkpointed to the session's checkpoint folder every
-round, so lineage stays one round long and a lost executor recomputes at most one round.
+* every neighbour above a node is tied to the smallest node that node knows (large star);
+* every node and all smaller nodes it knows are tied to the smallest of them (small star).
+
+Each step keeps the components and never adds rows beyond one per edge and node, and the
+number of rounds grows with the logarithm of the longest chain. Minima are aggregated
+map-side, so a node with very many links is not gathered anywhere. They are checkpointed
+before they are joined back, which leaves both join inputs plain shuffles that adaptive
+execution can split when one node holds many edges.
 """
 
 from __future__ import annotations
@@ -16,46 +18,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.skew import heaviest_keys, join_summary
 from cohortlens.sources.tables import ensure_checkpoint_dir
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, its lineage cut there."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def connected_components(
-    nodes: DataFrame,
-    memberships: DataFrame,
-    node: str,
-    group: str,
-    max_rounds: int = 100,
-) -> DataFrame:
+def _edges(a, b, rows: DataFrame) -> DataFrame:
+    ordered = rows.select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent"))
+    return ordered.where("child > parent").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    down = edges.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("low"))
+    up = edges.select(F.col("parent").alias("node"), F.col("parent").alias("low")).distinct()
+    lowest = checkpointed(up.join(down.withColumnRenamed("low", "_below"), "node", "left").select("node", F.coalesce("_below", "low").alias("low")))
+    return edges.join(lowest, edges.parent == lowest.node).select("child", F.col("low").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = checkpointed(edges.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("low")))
+    tied = edges.join(lowest, edges.child == lowest.node).select("parent", "low").where("parent > low")
+    return tied.select(F.col("parent").alias("child"), F.col("low").alias("parent")).union(
+        lowest.select(F.col("node").alias("child"), F.col("low").alias("parent"))
+    )
+
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node that ``links`` ties to another one:
+    ``component`` is the smallest node reachable. NULL ends and self-links tie nothing."""
+    edges = checkpointed(_edges(F.col(a), F.col(b), links.where(F.col(a).isNotNull() & F.col(b).isNotNull())))
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("child", "parent") % 1_000_003)).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        starred = checkpointed(_large_star(edges).distinct())
+        edges = checkpointed(_small_star(starred).distinct())
+    roots = edges.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
+    return edges.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(roots)
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, group: str) -> DataFrame:
     """``(node, component)`` for every distinct node of ``nodes``: ``component`` is the
     smallest node value among all nodes reachable through shared groups.
 
-    ``memberships`` holds ``(group, node)`` rows; NULL groups link nothing. Stops when a
-    round changes no label; raises if that takes more than ``max_rounds``."""
-    members = memberships.where(F.col(group).isNotNull()).select(group, node).distinct()
-    members = _checkpointed(members)
-    labels = _checkpointed(nodes.select(node).distinct().select(node, F.col(node).alias("component")))
-    heavy_groups = _checkpointed(heaviest_keys(members, [group], 32))
-    for _ in range(max_rounds):
-        group_min = members.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))
-        offered = (
-            join_summary(members, group_min, [group], F.col(node), how="inner", hot=heavy_groups)
-            .groupBy(node)
-            .agg(F.min("_g").alias("_offer"))
-        )
-        updated = labels.join(offered, node, "left").select(
-            node,
-            F.least(F.col("component"), F.col("_offer")).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
-        )
-        updated = _checkpointed(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    ``memberships`` holds ``(group, node)`` rows; NULL groups link nothing. A group's
+    members are each tied to its smallest one, never to each other."""
+    members = checkpointed(memberships.where(F.col(group).isNotNull()).select(group, node).distinct())
+    first = checkpointed(members.groupBy(group).agg(F.min(node).alias("_first")))
+    found = checkpointed(link_components(members.join(first, group), node, "_first"))
+    every = nodes.select(node).distinct()
+    return every.join(found, every[node] == found["node"], "left").select(
+        every[node], F.coalesce(found["component"], every[node]).alias("component")
+    )
