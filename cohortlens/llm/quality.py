@@ -3,8 +3,8 @@ character classes and common words from those usual in its language.
 
 Everything is a DataFrame expression over one row, so a text is scored where it is read
 and nothing is shuffled but one small sum per language. The references are those sums:
-the character-class and common-word shares over all documents of a language that pass
-the base rules. A text is far from its language when the Jensen-Shannon distance (base 2,
+the character-class and common-word shares over all documents of a language with 50 words
+or more. A text is far from its language when the Jensen-Shannon distance (base 2,
 0 to 1) of either histogram exceeds its threshold. Histograms of few words are noise, so
 each comparison has a minimum length below which it does not reject.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.graph import checkpointed
 from cohortlens.sources.tables import load
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -33,7 +34,7 @@ COMMON_WORDS = {
 
 def words_of(text: Column) -> Column:
     """The words of a text, split at ASCII white space; none for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
 def _hits(text: Column, pattern: str) -> Column:
@@ -43,7 +44,8 @@ def _hits(text: Column, pattern: str) -> Column:
 def _repeated_words(grams: Column, room: Column) -> Column:
     """Words covered by 3-word windows that occur more than once. ``grams`` holds one
     sorted number per window: its hash above, its position below ``room``."""
-    same = lambda x, y: F.coalesce(x.bitwiseAND(-room) == y.bitwiseAND(-room), F.lit(False))
+    # Numbers that differ below room alone have the same hash.
+    same = lambda x, y: x.bitwiseXOR(y).between(F.lit(0), room - 1)
     twice = F.filter(grams, lambda x, i: same(x, F.get(grams, i + 1)) | same(x, F.get(grams, i - 1)))
     return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(room - 1)))
 
@@ -56,10 +58,11 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     out = docs.withColumn("_words", words_of(F.col(text))).withColumn("_lines", lines)
     n = F.size("_words")
     out = out.withColumn("_room", F.expr("shiftleft(1L, cast(ceil(log2(size(_words) + 2)) as int))"))
+    out = out.withColumn("_high", -F.col("_room"))
     window = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
     grams = F.when(
         n >= 3,
-        F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), lambda i: window(i).bitwiseAND(-F.col("_room")).bitwiseOR(i.cast("long")))),
+        F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), lambda i: window(i).bitwiseAND(F.col("_high")).bitwiseOR(i.cast("long")))),
     ).otherwise(F.array().cast("array<bigint>"))
     out = out.withColumn("_grams", grams)
     out = out.withColumn("_at", _repeated_words(F.col("_grams"), F.col("_room")))
@@ -67,12 +70,12 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                           lambda s, p: F.struct((s["n"] + F.least(F.lit(3), p - s["last"])).alias("n"), p.alias("last")))["n"]
     counts = F.struct(
         n.cast("long").alias("n_words"),
-        F.aggregate("_words", F.lit(0).cast("long"), lambda s, w: s + F.length(w)).alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         _hits(value, SYMBOLS).alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
     )
-    out = out.withColumn("_q", counts).drop("_lines", "_room", "_grams", "_at")
+    out = out.withColumn("_q", counts).drop("_lines", "_room", "_high", "_grams", "_at")
     failed = (F.col("_q.n_words") < 50) | (100 * F.col("_q.n_repeat_words") > 50 * F.col("_q.n_words"))
     return out.withColumn("_q", F.col("_q").withField("base_failed", failed))
 
@@ -94,7 +97,7 @@ def _common(words: Column, language: Column) -> tuple[Column, Column]:
     """The words common in any language, and the list of those common in this one."""
     lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     every = sorted({w for v in COMMON_WORDS.values() for w in v})
-    known = F.filter(F.transform(words, F.lower), lambda w: w.isin(every))
+    known = F.filter(words, lambda w: w.isin(every))
     return known, F.coalesce(F.element_at(lists, language), F.array().cast("array<string>"))
 
 
@@ -115,16 +118,15 @@ def with_histograms(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     )).drop("_known", "_listed")
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[list[int], list[int]]]:
-    """Summed histograms of all documents of each language with 50 words or more: one row
-    for each of the few languages in ``COMMON_WORDS`` and one for the rest."""
-    scored = with_histograms(docs.withColumn("_words", words_of(F.col(text))).where(F.size("_words") >= 50), text, lang)
+def language_references(histograms: DataFrame) -> dict[str, tuple[list[int], list[int]]]:
+    """Summed histograms of each language: one row for each of the few languages in
+    ``COMMON_WORDS`` and one for the rest."""
     width = max(map(len, COMMON_WORDS.values())) + 2
     sums = [F.sum(F.get("_chars", F.lit(i))).alias(f"c{i}") for i in range(7)]
     sums += [F.sum(F.get("_common", F.lit(i))).alias(f"w{i}") for i in range(width)]
     return {
         r["_lang"]: ([r[f"c{i}"] for i in range(7)], [r[f"w{i}"] for i in range(width) if r[f"w{i}"] is not None])
-        for r in scored.groupBy("_lang").agg(*sums).collect()
+        for r in histograms.groupBy("_lang").agg(*sums).collect()
     }
 
 
@@ -149,12 +151,19 @@ def score_quality(
     """``docs`` with the struct ``name``: the base counts, ``char_distance``,
     ``word_distance`` and ``kept``. A column of ``docs`` that already has the name is
     replaced."""
+    words = docs.withColumn("_words", words_of(F.col(text))).where(F.size("_words") >= 50)
+    references = language_references(with_histograms(words, text, lang))
+    scored = with_histograms(with_counts(docs, text), text, lang)
+    limits = (max_char_distance, max_word_distance, min_chars, min_words)
+    return _with_verdict(scored, references, limits, name).select(*[c for c in docs.columns if c != name], name)
+
+
+def _with_verdict(scored: DataFrame, references: dict, limits: tuple = (0.25, 0.30, 200, 100), name: str = "quality") -> DataFrame:
+    max_char_distance, max_word_distance, min_chars, min_words = limits
     shares = lambda xs: F.array(*[F.lit(x / max(1, sum(xs))) for x in xs])
-    references = language_references(docs, text, lang)
-    if not references:
-        references = {"": ([1] * 7, [1, 1])}
-    pick = lambda k: F.create_map(*[x for name, r in references.items() for x in (F.lit(name), shares(r[k]))])
-    out = with_histograms(with_counts(docs, text), text, lang)
+    references = references or {"": ([1] * 7, [1, 1])}
+    pick = lambda k: F.create_map(*[x for lang, r in references.items() for x in (F.lit(lang), shares(r[k]))])
+    out = scored
     out = out.withColumn("_dc", _divergence(F.col("_chars"), F.element_at(pick(0), F.col("_lang"))))
     out = out.withColumn("_dw", _divergence(F.col("_common"), F.element_at(pick(1), F.col("_lang"))))
     far = ((F.col("_q.word_chars") >= min_chars) & (F.col("_dc") > max_char_distance)) | (
@@ -162,7 +171,7 @@ def score_quality(
     )
     quality = F.col("_q").withField("char_distance", F.col("_dc")).withField("word_distance", F.col("_dw"))
     quality = quality.withField("kept", ~F.col("_q.base_failed") & ~F.coalesce(far, F.lit(False)))
-    return out.select(*[c for c in docs.columns if c != name], quality.alias(name))
+    return out.withColumn(name, quality)
 
 
 def passing_documents(docs: DataFrame, **thresholds) -> DataFrame:
@@ -177,6 +186,9 @@ def passing_documents(docs: DataFrame, **thresholds) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict for every document: too short, repetitive or unlike its language."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    q = score_quality(docs)
+    # Texts are not returned here, so their counts are kept and the references summed from them.
+    scored = with_histograms(with_counts(docs)).select("doc_id", "_q", "_lang", "_chars", "_common")
+    scored = checkpointed(scored)
+    q = _with_verdict(scored, language_references(scored.where("_q.n_words >= 50")))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance"]
     return q.select("doc_id", *[F.col(f"quality.{c}").alias(c) for c in names])
