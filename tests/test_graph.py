@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlens.operators.graph import link_components
 from cohortlens.plans import table_jobs as tj
 from cohortlens.plans.common import legislators
 
@@ -41,3 +42,9 @@ def test_components_match_union_find(spark, folder_name):
     want = {i: (min(ms), len(ms)) for ms in members.values() for i in ms}
     got = {r["id_bioguide"]: (r["person_id"], r["component_size"]) for r in tj.legislator_identity_components(spark, folder).collect()}
     assert got == want
+
+
+def test_long_chain_resolves(spark):
+    links = spark.range(999).selectExpr("(id * 7919) % 100003 as a", "((id + 1) * 7919) % 100003 as b")
+    found = link_components(links, "a", "b").collect()
+    assert len(found) == 1000 and {r["component"] for r in found} == {0}
