@@ -5,7 +5,7 @@ NFC and lower case, split into words, and each word's bytes merged by rank. A ta
 the ids of words it has met and encodes the new ones of a batch together: their symbols
 lie in one flat array, a round finds every neighbouring pair's rank by binary search over
 the sorted pair keys, merges each word's lowest-ranked pair, and words without a known
-pair leave the array. The kept words are dropped when they number a million, which costs
+pair leave the array. The kept words are dropped when they number 300,000, which costs
 time and changes no result. NULL and empty texts have no ids.
 """
 
@@ -46,12 +46,13 @@ def byte_letters() -> list[str]:
 class WordEncoder:
     """Encodes words with one vocabulary; keeps what it has encoded."""
 
-    def __init__(self, text: str, keep_words: int = 1_000_000):
+    def __init__(self, text: str, keep_words: int = 300_000):
         spec = json.loads(text)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (vocab | self.special).items()}
+        numbered = {i: t for t, i in (vocab | self.special).items()}
+        self.tokens = np.array([numbered.get(i) for i in range(max(numbered) + 1)], object)
         self.inner = np.array([vocab[c] for c in byte_letters()], np.int64)
         self.last = np.array([vocab[c + end] for c in byte_letters()], np.int64)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -151,8 +152,9 @@ def decoded(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        token = encoder(vocabulary).tokens.get
-        return pd.Series([" ".join(filter(None, map(token, r.tolist()))) for r in rows], dtype=object)
+        tokens = encoder(vocabulary).tokens
+        known = (r[(r >= 0) & (r < len(tokens))] for r in rows)
+        return pd.Series([" ".join(tokens[r].tolist()) for r in known], dtype=object)
 
     return decode(ids)
 
