@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -146,26 +146,45 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     return encode(text)
 
 
+def _decode(ids: np.ndarray, tokens: np.ndarray) -> str:
+    return " ".join(tokens[ids[(ids >= 0) & (ids < len(tokens))]].tolist())
+
+
 def decoded(ids: Column, vocabulary: str) -> Column:
     """The tokens of an array of ids, special ones included, joined by single spaces, as this
     kind of vocabulary without a decoder has it. Unknown ids are left out."""
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        tokens = encoder(vocabulary).tokens
-        known = (r[(r >= 0) & (r < len(tokens))] for r in rows)
-        return pd.Series([" ".join(tokens[r].tolist()) for r in known], dtype=object)
+        return pd.Series([_decode(r, encoder(vocabulary).tokens) for r in rows], dtype=object)
 
     return decode(ids)
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(id, ids, decoded)`` per row, a few texts at a time: what :func:`token_ids` and
+    :func:`decoded` return, without encoding twice or holding a whole batch's results."""
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        one = encoder(vocabulary)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at : at + 256]
+                ids = [np.frombuffer(x, "<i4") for x in one.ids(part.iloc[:, 1])]
+                yield pd.DataFrame({"id": part.iloc[:, 0].array, "ids": ids, "decoded": [_decode(x, one.tokens) for x in ids]})
+
+    kind = docs.schema[id].dataType.simpleString()
+    out = docs.select(id, text).mapInPandas(convert, f"id {kind}, ids array<int>, decoded string")
+    return out.withColumnRenamed("id", id)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     vocabulary = vocabulary_text("word_bpe_49k.json")
-    docs = load(spark, tables_dir, "documents").select("doc_id", token_ids(F.col("text"), vocabulary).alias("ids"))
+    docs = encode_and_decode(load(spark, tables_dir, "documents"), vocabulary)
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -41,6 +41,8 @@ def test_token_ids_and_counts_match_the_library(docs):
         assert r["ids"] == ids
         assert r["back"] == word.decode(ids, skip_special_tokens=False)
         assert r["n"] == len(byte.encode(r["text"] or "", add_special_tokens=False).ids)
+    both = {(r["doc_id"], tuple(r["ids"]), r["decoded"]) for r in bpe.encode_and_decode(docs, vocab).collect()}
+    assert both == {(r["doc_id"], tuple(r["ids"]), r["back"]) for r in got.withColumn("back", bpe.decoded(F.col("ids"), vocab)).collect()}
 
 
 def test_word_splits_of_random_text_match_the_library():
