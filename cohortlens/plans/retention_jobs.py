@@ -139,7 +139,8 @@ def retention_by_first_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention_by_first_century(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-end retention per century of the first term."""
-    return retention(terms(spark, tables_dir), anchor_keys=first_century_key(), by=["first_century"])
+    curve = retention(terms(spark, tables_dir), anchor_keys=first_century_key(), by=["first_century"])
+    return publish_view(curve, "CenturyLegislatorRetention")
 
 
 def retention_by_first_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def retention_top_first_states(spark: SparkSession, tables_dir: str) -> DataFram
     """Year-end retention per first state, for the three states with the most term rows."""
     t = terms(spark, tables_dir)
     top3 = top_groups(t, ["state"], F.count(F.lit(1)), "n", 3).select(F.col("state").alias("first_state"))
-    return retention(t, first_attrs=first_state_key(), by=["first_state"], only=top3)
+    return publish_view(retention(t, first_attrs=first_state_key(), by=["first_state"], only=top3), "FirstStateRetention")
 
 
 def retention_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
