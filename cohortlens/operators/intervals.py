@@ -99,25 +99,30 @@ def previous_row(
     return joined.select(*df.columns, *outs, has_prev.alias(f"{prefix}exists"))
 
 
-def merge_intervals(
-    df: DataFrame,
-    entity: Sequence[str],
-    start: str,
-    end: str,
-    tie: str,
-    gap_days: int = 1,
-) -> DataFrame:
-    """Assign each interval row a 1-based ``spell_number`` within its entity: intervals
-    join one spell when one starts no later than ``gap_days`` after the latest end seen
-    so far, transitively. Rows must have non-null ``start <= end``; ``tie`` orders rows
-    with equal starts."""
-    by_start = df.withColumn("_bucket", F.year(start))
-    order = [F.col(start), F.col(tie)]
-    seen = running(by_start, entity, "_bucket", order, F.col(end), how="max", inclusive=False, out="_seen_end")
-    opens = F.col("_seen_end").isNull() | (F.col(start) > F.date_add(F.col("_seen_end"), gap_days))
-    flagged = seen.withColumn("_opens", opens.cast("int"))
-    numbered = running(flagged, entity, "_bucket", order, F.col("_opens"), how="sum", out="spell_number")
-    return numbered.withColumn("spell_number", F.col("spell_number").cast("int")).drop("_bucket", "_seen_end", "_opens")
+def merge_intervals(df: DataFrame, entity: Sequence[str], start: str, end: str, gap_days: int = 1) -> DataFrame:
+    """The entity's intervals merged into spells: ``(entity, spell_number, start, end,
+    intervals)``, numbered from 1 by start. Intervals join one spell when one starts no later
+    than ``gap_days`` after the latest end seen so far, transitively. Rows must have non-null
+    ``start <= end``.
+
+    Intervals are merged within each start year first. What is left of a year are intervals
+    apart from each other, at most one for every two days, so the second merge over the whole
+    entity stays small however many rows the entity has."""
+    ent = list(entity)
+    local = df.select(*ent, start, end, F.year(start).alias("_bucket"), F.lit(1).cast("long").alias("intervals"))
+    yearly = _merged(local, [*ent, "_bucket"], start, end, gap_days)
+    return _merged(yearly, ent, start, end, gap_days).select(*ent, F.col("_spell").cast("int").alias("spell_number"), start, end, "intervals")
+
+
+def _merged(df: DataFrame, keys: Sequence[str], start: str, end: str, gap_days: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    seen = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(seen.isNull() | (F.col(start) > F.date_add(seen, gap_days)), 1).otherwise(0)
+    flagged = df.select(*keys, start, end, "intervals", opens.alias("_opens"))
+    numbered = flagged.withColumn("_spell", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_spell").agg(
+        F.min(start).alias(start), F.max(end).alias(end), F.sum("intervals").alias("intervals")
+    )
 
 
 def overlap_summary(df: DataFrame, entity: Sequence[str], start: str, end: str, tie: str) -> DataFrame:
@@ -155,12 +160,9 @@ def overlap_summary(df: DataFrame, entity: Sequence[str], start: str, end: str,
         order,
         {"_open": (F.col("_step"), "sum"), "_starts": (F.when(F.col("_kind") == 0, 1).otherwise(0), "sum")},
     )
-    at_end = counted.where(F.col("_kind") == 1).select(*ent, "_tie", F.col("_starts").alias("_n_end"))
-    at_start = counted.where(F.col("_kind") == 0).select(*ent, "_tie", F.col("_starts").alias("_pos"))
-    pairs = (
-        at_end.join(at_start, [*ent, "_tie"], "inner")
-        .groupBy(*ent)
-        .agg(F.sum(F.col("_n_end") - F.col("_pos")).cast("long").alias("overlapping_pairs"))
+    # The sum of N(end_i) - pos_i is the sum of N over all ends minus the sum over all starts.
+    at_start = F.col("_kind") == 0
+    return counted.groupBy(*ent).agg(
+        F.sum(F.when(at_start, -F.col("_starts")).otherwise(F.col("_starts"))).cast("long").alias("overlapping_pairs"),
+        F.max(F.when(at_start, F.col("_open"))).cast("int").alias("max_concurrent"),
     )
-    concurrent = counted.where(F.col("_kind") == 0).groupBy(*ent).agg(F.max("_open").cast("int").alias("max_concurrent"))
-    return pairs.join(concurrent, ent, "inner")

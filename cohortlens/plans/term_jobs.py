@@ -87,10 +87,11 @@ def _month_coverage(df: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     first = F.when(F.dayofmonth(s) == 1, s).otherwise(F.add_months(F.trunc(s, "month"), 1))
     last = F.trunc(e, "month")
     ok = F.col("term_end").isNotNull() & (first <= last) & (first <= e)
-    spans = df.where(ok).select(first.alias("_first"), last.alias("_last"))
-    ups = spans.select(F.col("_first").alias("calendar_date"), F.lit(1).alias("_step"))
-    downs = spans.select(F.add_months("_last", 1).alias("calendar_date"), F.lit(-1).alias("_step"))
-    return ups.unionByName(downs).groupBy("calendar_date").agg(F.sum("_step").alias("_delta"))
+    steps = F.array(
+        F.struct(first.alias("calendar_date"), F.lit(1).alias("_step")),
+        F.struct(F.add_months(last, 1).alias("calendar_date"), F.lit(-1).alias("_step")),
+    )
+    return df.where(ok).select(F.inline(steps)).groupBy("calendar_date").agg(F.sum("_step").alias("_delta"))
 
 
 def monthly_active_legislators(
@@ -122,13 +123,8 @@ def monthly_active_legislators(
 def _service_spells(t: DataFrame) -> DataFrame:
     """Merged spells ``(id_bioguide, spell_number, term_start, term_end, terms)`` of
     distinct, valid terms; terms join when one starts at most a day after another ends."""
-    v = valid_intervals(t).select(ID, "term_id", "term_start", "term_end")
-    numbered = merge_intervals(v, [ID], "term_start", "term_end", "term_id", gap_days=1)
-    return numbered.groupBy(ID, "spell_number").agg(
-        F.min("term_start").alias("term_start"),
-        F.max("term_end").alias("term_end"),
-        F.countDistinct("term_id").cast("long").alias("terms"),
-    )
+    v = valid_intervals(t).select(ID, "term_start", "term_end")
+    return merge_intervals(v, [ID], "term_start", "term_end").withColumnRenamed("intervals", "terms")
 
 
 def service_spells(spark: SparkSession, tables_dir: str) -> DataFrame:

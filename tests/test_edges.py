@@ -102,11 +102,22 @@ def test_join_summary_matches_plain_join_with_a_hot_key(spark):
     )
     summary = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(1, 50)], "key string, v int")
     for how in ("left", "inner"):
-        got = sorted(tuple(r) for r in join_summary(rows, summary, ["key"], F.col("rid"), how=how, fanout=8, hot_keys=3).collect())
+        got = sorted(tuple(r) for r in join_summary(rows, summary, ["key"], F.col("rid"), how=how, rows_per_task=100).collect())
         want = sorted(tuple(r) for r in rows.join(summary, "key", how).select("rid", "key", "v").collect())
         assert got == want
 
 
+def test_every_heavy_key_is_spread(spark):
+    from cohortlens.operators.skew import heavy_keys
+
+    # Made-up rows: 50 keys of 400 rows each, one of 4,000, and 100 keys of a single row.
+    key = F.when(F.col("id") < 20_000, F.col("id") % 50).when(F.col("id") < 24_000, 50).otherwise(F.col("id"))
+    rows = spark.range(24_100).select(key.alias("key"))
+    salts = {r["key"]: r["_salts"] for r in heavy_keys(rows, ["key"], 100, 100_000).collect()}
+    assert salts == {k: 4 for k in range(50)} | {50: 40}
+    assert heavy_keys(rows, ["key"], 100, 10).count() == 1
+
+
 def test_calendar_generators(spark):
     from cohortlens.functions.dates import calendar, month_series, year_ends
 

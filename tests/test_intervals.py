@@ -50,18 +50,20 @@ def test_overlap_summary(case):
 
 def test_merge_intervals(case):
     rows, df = case
-    got = {r["tie"]: r["spell_number"] for r in merge_intervals(df, ["who"], "s", "e", "tie").collect()}
+    got = sorted(tuple(r) for r in merge_intervals(df, ["who"], "s", "e").collect())
     by = {}
     for r in rows:
         by.setdefault(r[1], []).append(r)
-    for rs in by.values():
-        rs.sort(key=lambda r: (r[2], r[0]))
-        spell, seen = 0, None
-        for r in rs:
-            if seen is None or r[2] > seen + dt.timedelta(days=1):
-                spell += 1
-            seen = r[3] if seen is None else max(seen, r[3])
-            assert got[r[0]] == spell
+    want = []
+    for who, rs in by.items():
+        spells = []
+        for _, _, start, end, _ in sorted(rs, key=lambda r: r[2]):
+            if spells and start <= spells[-1][1] + dt.timedelta(days=1):
+                spells[-1] = [spells[-1][0], max(end, spells[-1][1]), spells[-1][2] + 1]
+            else:
+                spells.append([start, end, 1])
+        want += [(who, i, *spell) for i, spell in enumerate(spells, 1)]
+    assert got == sorted(want)
 
 
 def test_previous_row(case):
