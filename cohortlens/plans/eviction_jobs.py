@@ -23,8 +23,8 @@ from cohortlens.operators.profiling import (
     top_groups,
 )
 from cohortlens.plans.common import evictions
-from cohortlens.sources.tables import EVICTIONS_SCHEMA, shared_dir
-from cohortlens.sources.versioned import commit_version, read_latest
+from cohortlens.sources.tables import EVICTIONS_SCHEMA, table_root
+from cohortlens.sources.versioned import commit_version, compact, read_additions
 
 CASE = "court_index_number"
 DOCKET = "docket_number"
@@ -40,19 +40,33 @@ def latest_deliveries(df: DataFrame) -> DataFrame:
     return latest_per_key(df, DOCKET, "loaded_at")
 
 
+def current_evictions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The evictions table under ``root``: the latest delivery of every docket, whatever the
+    order in which deliveries were added."""
+    rows = read_additions(spark, root, EVICTIONS_SCHEMA)
+    return None if rows is None else latest_deliveries(rows)
+
+
 def upsert_latest(updates: DataFrame, root: str) -> DataFrame:
-    """Merge ``updates`` into the current evictions table under ``root``: each docket
-    keeps its row with the greatest ``loaded_at``, so an older delivery never replaces a
-    newer one and applying the same rows again leaves the content unchanged. Writes the
-    merged table as the next snapshot and returns it."""
-    current = read_latest(updates.sparkSession, root, EVICTIONS_SCHEMA)
-    rows = updates if current is None else current.unionByName(updates)
-    return commit_version(latest_deliveries(rows), root)
+    """Add ``updates`` to the evictions table under ``root`` and return the current table.
+
+    Only the updates' own latest rows are written. Readers take the latest delivery of each
+    docket, so an older delivery never replaces a newer one and applying the same rows again
+    changes nothing. :func:`compact_evictions` keeps the number of additions small."""
+    commit_version(latest_deliveries(updates), root)
+    return current_evictions(updates.sparkSession, root)
+
+
+def compact_evictions(spark: SparkSession, root: str) -> None:
+    """Fold all additions to the evictions table under ``root`` into one folder."""
+    compact(spark, root, latest_deliveries, EVICTIONS_SCHEMA)
 
 
 def dedupe_evictions_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Upsert the extract into the current evictions table (latest delivery per docket)."""
-    return upsert_latest(evictions(spark, tables_dir), root or shared_dir(spark, "evictions_current"))
+    """Upsert the extract into an evictions table holding the latest delivery per docket. Pass
+    ``root`` to merge successive extracts into one table."""
+    root = root or table_root(spark, tables_dir, "evictions", "current_evictions")
+    return upsert_latest(evictions(spark, tables_dir), root)
 
 
 def eviction_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:

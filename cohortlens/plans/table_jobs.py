@@ -1,6 +1,6 @@
 """Inspection, profiling, validation and cleaning of the three delivered tables.
 
-Jobs that write a table take the destination from :func:`cohortlens.sources.shared_dir`
+Jobs that write a table take the destination from :func:`cohortlens.sources.tables.table_root`
 (the cluster's checkpoint folder) unless a path is given. Each run writes a new snapshot
 that replaces the earlier version for every reader of
 :func:`cohortlens.sources.read_table`, without deleting anything, and returns the written
@@ -20,7 +20,7 @@ from cohortlens.operators.profiling import column_profile as profile_columns
 from cohortlens.operators.profiling import duplicate_report
 from cohortlens.operators.skew import join_summary
 from cohortlens.plans.common import evictions, legislators, terms
-from cohortlens.sources.tables import EVICTIONS_SCHEMA, LEGISLATORS_SCHEMA, TERMS_SCHEMA, shared_dir, write_table
+from cohortlens.sources.tables import EVICTIONS_SCHEMA, LEGISLATORS_SCHEMA, TERMS_SCHEMA, table_root, write_table
 
 ID = "id_bioguide"
 # Ends after this date are placeholders rather than real term ends.
@@ -98,7 +98,7 @@ def validate_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Split distinct term rows into a clean table (term_type trimmed and lower-cased) and
     a quarantine table with the failed check, both replaced on every run; returns
     ``(term_id, reason)`` for every distinct term row, read back from the two tables."""
-    base = out_dir or shared_dir(spark, "validated_terms")
+    base = out_dir or table_root(spark, tables_dir, "legislators_terms", "validated_terms")
     checked = term_check_reasons(terms(spark, tables_dir).distinct(), legislators(spark, tables_dir))
     cols = [c for c in checked.columns if c != "reason"]
     clean = checked.where(F.col("reason").isNull()).select(
@@ -114,14 +114,14 @@ def validate_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def dedupe_legislators_terms(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the terms with exact repeated rows removed, replacing any earlier version."""
-    path = out_path or shared_dir(spark, "legislators_terms_dedup")
+    path = out_path or table_root(spark, tables_dir, "legislators_terms", "deduplicated_terms")
     return write_table(terms(spark, tables_dir).distinct(), path)
 
 
 def clean_legislators(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the legislator dimension: one row per id with full name, birthday and
     gender trimmed, upper-cased and restricted to M or F."""
-    path = out_path or shared_dir(spark, "legislators_clean")
+    path = out_path or table_root(spark, tables_dir, "legislators", "clean_legislators")
     dim = legislators(spark, tables_dir).select(ID, "full_name", "birthday", clean_gender("gender").alias("gender")).distinct()
     return write_table(dim, path)
 

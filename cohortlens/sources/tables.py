@@ -7,6 +7,8 @@ the scan instead of silently producing nulls further down.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -120,28 +122,52 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _storage(spark: SparkSession) -> str:
+    """The shared folder for everything this library writes: ``spark.checkpoint.dir``, or the
+    SQL warehouse where that is unset. On a cluster a warehouse on the driver's own disk is
+    refused, because executors would write to disks of their own."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    base = (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    local = spark.sparkContext.master.split("[")[0] == "local"
+    if not named and not local and (base.startswith("file:") or "://" not in base):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return base
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder on the cluster's shared storage for written tables and stream checkpoints.
+    """A folder on shared storage, the same in every session with the same settings."""
+    return "/".join([_storage(spark), "cohortlens", *parts])
 
-    Uses the session's ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-    warehouse directory; both are visible to every executor.
-    """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    base = base.rstrip("/")
-    return "/".join([base, "cohortlens", *parts])
+
+def table_root(spark: SparkSession, tables_dir: str, source: str, name: str) -> str:
+    """Where the table ``name`` derived from the extract ``source`` is kept unless the caller
+    says otherwise: the same place in every session, and another one for another extract
+    (another path, size or time of change), so that extracts never mix."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{source}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.getFileStatus(path)
+    extract = f"{found.getPath()} {fs.getContentSummary(path).getLength()} {found.getModificationTime()}"
+    return shared_dir(spark, "tables", hashlib.sha256(extract.encode()).hexdigest()[:20], name)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` of ``tables_dir`` as a stream of its own files, whether it is stored as a
+    single file or as a folder that receives more."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory()
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path) if folder else reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; when the cluster names none, a folder under the
     SQL warehouse directory is set as the checkpoint folder and returned."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    sc.setCheckpointDir(f"{base}/cohortlens/checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark, "checkpoints"))
     return sc.getCheckpointDir()
 
 

@@ -1,12 +1,15 @@
 """Written tables: a rerun replaces them for readers, and an upsert applied twice or in
 another order leaves the same current table."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.plans import eviction_jobs as ev
 from cohortlens.plans import table_jobs as tj
 from cohortlens.plans.common import evictions
 from cohortlens.sources import read_table
+from cohortlens.sources.tables import table_root
 
 
 def rows(df):
@@ -31,6 +34,18 @@ def test_written_dimension_and_dedup_replace_earlier_versions(spark, sf001, scra
         a = rows(job(spark, sf001, **{arg: path}))
         b = rows(job(spark, sf001, **{arg: path}))
         assert a == b == rows(read_table(spark, path))
+        with pytest.raises(AnalysisException):  # never several versions at once
+            spark.read.parquet(path)
+
+
+def test_default_tables_outlive_the_session_and_never_mix(spark, sf001, odd):
+    mine = rows(ev.dedupe_evictions_latest(spark, sf001))
+    ev.dedupe_evictions_latest(spark, odd)
+    assert rows(ev.dedupe_evictions_latest(spark, sf001)) == mine
+    root = table_root(spark, sf001, "evictions", "current_evictions")
+    assert root == table_root(spark.newSession(), sf001, "evictions", "current_evictions")
+    assert spark.sparkContext.getCheckpointDir() not in root
+    assert rows(ev.current_evictions(spark.newSession(), root)) == mine
 
 
 def test_upsert_is_idempotent_and_order_free(spark, sf001, scratch_dir):
