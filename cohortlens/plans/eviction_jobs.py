@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.clean import upper_trim
 from cohortlens.functions.dates import month_series
+from cohortlens.operators.intervals import previous_row, running
 from cohortlens.operators.profiling import (
     approx_distinct_count,
     distinct_count,
@@ -22,8 +23,9 @@ from cohortlens.operators.profiling import (
     record_count,
     top_groups,
 )
+from cohortlens.operators.retention import normalize
 from cohortlens.plans.common import evictions
-from cohortlens.sources.tables import EVICTIONS_SCHEMA, table_root
+from cohortlens.sources.tables import EVICTIONS_SCHEMA, table_root, write_table
 from cohortlens.sources.versioned import commit_version, compact, read_additions
 
 CASE = "court_index_number"
@@ -203,6 +205,76 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeat_evictions_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often buildings evict again: the share of buildings (borough and address) with a
+    further court case N years after their first, per year of the first. A case counts once,
+    in the year of its earliest execution, so the units of one case are no repeat."""
+    building = [upper_trim("borough").alias("borough"), upper_trim("eviction_address").alias("address")]
+    named = evictions(spark, tables_dir).where(F.col(CASE).isNotNull() & F.col("borough").isNotNull())
+    cases = named.groupBy(*building, upper_trim(CASE).alias("case")).agg(F.year(F.min("executed_date")).alias("year"))
+    years = cases.select("borough", "address", "year").distinct()
+    first = F.min("year").over(Window.partitionBy("borough", "address")).cast("int")
+    cells = (
+        years.select(first.alias("first_year"), F.col("year"))
+        .groupBy("first_year", (F.col("year") - F.col("first_year")).cast("int").alias("period"))
+        .agg(F.count(F.lit(1)).alias("cohort_retained"))
+    )
+    return normalize(cells, ["first_year"])
+
+
+def eviction_hotspots(spark: SparkSession, tables_dir: str, cells_per_degree: int = 200) -> DataFrame:
+    """Where evictions cluster: the Getis-Ord Gi* score of every map cell with a docket (latest
+    delivery each), from its own dockets and those of the cells around it.
+
+    Every cell adds its dockets to the nine cells it touches, so neighbours meet in one
+    aggregate instead of a join."""
+    kept = latest_deliveries(evictions(spark, tables_dir))
+    for c in ("latitude", "longitude"):
+        kept = kept.where(F.abs(c) < float("inf"))
+    at = [F.floor(F.col(c) * cells_per_degree).cast("int").alias(n) for n, c in (("cell_x", "longitude"), ("cell_y", "latitude"))]
+    cells = kept.groupBy(*at).agg(F.count(F.lit(1)).alias("dockets"))
+    overall = cells.agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.avg("dockets").alias("mean"), F.stddev_pop("dockets").alias("sd")).alias("_all")
+    ).scalar()
+    around = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1)])
+    spread = cells.select("*", F.inline(around))
+    own = F.when((F.col("x") == 0) & (F.col("y") == 0), F.col("dockets"))
+    nearby = spread.groupBy((F.col("cell_x") + F.col("x")).alias("cell_x"), (F.col("cell_y") + F.col("y")).alias("cell_y")).agg(
+        F.max(own).alias("dockets"), F.sum("dockets").alias("nearby_dockets"), F.count(F.lit(1)).alias("_k")
+    )
+    scored = nearby.where(F.col("dockets").isNotNull()).withColumn("_all", overall)
+    n, k = F.col("_all.n"), F.col("_k")
+    # A single cell has no spread to compare with.
+    width = F.when(n > 1, F.col("_all.sd") * F.sqrt((n * k - k * k) / F.greatest(n - 1, F.lit(1))))
+    z = F.when(width != 0, (F.col("nearby_dockets") - k * F.col("_all.mean")) / width)
+    return scored.select("cell_x", "cell_y", "dockets", "nearby_dockets", z.alias("z_score"))
+
+
+def delivery_history(df: DataFrame) -> DataFrame:
+    """Every version of every docket with the time it was valid: consecutive deliveries with
+    the same content are one version, and content that returns later is a new one."""
+    content = [c for c in df.columns if c not in (DOCKET, "loaded_at")]
+    packed = F.struct(*content).alias("_row")
+    once = df.groupBy(DOCKET, "loaded_at").agg(F.max(packed).alias("_row")).withColumn("_day", F.unix_date(F.to_date("loaded_at")))
+    seen = previous_row(once, [DOCKET], "_day", ["loaded_at"], ["_row"])
+    changed = seen.where(~F.col("prev_exists") | ~F.col("_row").eqNullSafe(F.col("prev__row"))).drop("prev_exists", "prev__row")
+    changed = running(changed, [DOCKET], "_day", [F.col("loaded_at")], F.lit(1), out="version")
+    # The next version is the previous one in the reversed order.
+    back = changed.withColumn("_day", -F.col("_day")).withColumn("_back", -F.unix_micros("loaded_at"))
+    ended = previous_row(back, [DOCKET], "_day", ["_back"], ["loaded_at"])
+    columns = [F.col(c) if c == DOCKET else F.col(f"_row.{c}").alias(c) for c in df.columns if c != "loaded_at"]
+    return ended.select(
+        *columns, F.col("version").cast("int"), F.col("loaded_at").alias("valid_from"), F.col("prev_loaded_at").alias("valid_to")
+    )
+
+
+def evictions_delivery_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the delivery history of every docket, from which the extract of any past date can
+    be rebuilt, replacing the table's earlier version."""
+    root = root or table_root(spark, tables_dir, "evictions", "delivery_history")
+    return write_table(delivery_history(evictions(spark, tables_dir)), root)
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named like the tables.
 
@@ -288,3 +360,41 @@ STREAM_EVICTIONS_DAILY_SQL = """
 SELECT upper(trim(borough)) AS borough, executed_date, count(DISTINCT docket_number) AS dockets
 FROM evictions GROUP BY 1, 2
 """
+
+REPEAT_EVICTIONS_BY_BUILDING_SQL = """
+WITH cases AS (
+  SELECT upper(trim(borough)) AS b, upper(trim(eviction_address)) AS a, year(min(executed_date)) AS y
+  FROM evictions WHERE court_index_number IS NOT NULL AND borough IS NOT NULL
+  GROUP BY 1, 2, upper(trim(court_index_number))),
+firsts AS (SELECT b, a, min(y) AS first_year FROM cases GROUP BY 1, 2),
+cells AS (
+  SELECT first_year, y - first_year AS period, count(DISTINCT (b, a)) AS cohort_retained
+  FROM cases JOIN firsts USING (b, a) GROUP BY 1, 2),
+sizes AS (SELECT first_year, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT first_year, period, cohort_size, cohort_retained, cohort_retained / cohort_size AS pct_retained
+FROM cells JOIN sizes USING (first_year)
+"""
+EVICTION_HOTSPOTS_SQL = f"""
+WITH cells AS (
+  SELECT CAST(floor(longitude * 200) AS INTEGER) AS x, CAST(floor(latitude * 200) AS INTEGER) AS y, count(*) AS dockets
+  FROM {_LATEST} WHERE isfinite(latitude) AND isfinite(longitude) GROUP BY 1, 2),
+s AS (SELECT count(*) AS n, avg(dockets) AS m, stddev_pop(dockets) AS sd FROM cells),
+near AS (
+  SELECT c.x, c.y, c.dockets, sum(o.dockets) AS total, count(*) AS k
+  FROM cells c JOIN cells o ON abs(c.x - o.x) <= 1 AND abs(c.y - o.y) <= 1 GROUP BY ALL)
+SELECT x AS cell_x, y AS cell_y, dockets, CAST(total AS BIGINT) AS nearby_dockets,
+  CASE WHEN n > 1 THEN (total - k * m) / nullif(sd * sqrt((n * k - k * k) / (n - 1)), 0) END AS z_score
+FROM near, s
+"""
+_CONTENT = ", ".join(f.name for f in EVICTIONS_SCHEMA.fields if f.name not in ("docket_number", "loaded_at"))
+EVICTIONS_DELIVERY_HISTORY_SQL = f"""
+WITH once AS (
+  SELECT *, row({_CONTENT}) AS content FROM evictions
+  QUALIFY row_number() OVER (PARTITION BY docket_number, loaded_at ORDER BY {_TIE_ORDER}) = 1),
+changed AS (
+  SELECT * FROM once WINDOW w AS (PARTITION BY docket_number ORDER BY loaded_at)
+  QUALIFY row_number() OVER w = 1 OR content IS DISTINCT FROM lag(content) OVER w)
+SELECT {", ".join(f'changed.{f.name}' for f in EVICTIONS_SCHEMA.fields if f.name != "loaded_at")},
+  row_number() OVER w AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY docket_number ORDER BY loaded_at)
+"""

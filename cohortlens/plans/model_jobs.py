@@ -20,6 +20,7 @@ from cohortlens.operators.anchor import first_terms
 from cohortlens.operators.intervals import previous_row, running
 from cohortlens.operators.skew import join_summary
 from cohortlens.plans.eviction_jobs import EXTRACT_LAST_MONTH, evictions_monthly_filled
+from cohortlens.plans.common import evictions
 from cohortlens.sources.tables import ensure_checkpoint_dir
 from cohortlens.plans.term_jobs import LATEST_PLAUSIBLE_END, distinct_terms, valid_intervals
 
@@ -27,7 +28,6 @@ ID = "id_bioguide"
 FEATURES = [
     "is_sen",
     "length_days",
-    "start_year",
     "years_in_office",
     "short_term",
     "special",
@@ -41,8 +41,8 @@ FEATURES = [
 
 def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int = 3) -> DataFrame:
     """One row per distinct, valid term: features known when the term ends, the start of
-    the legislator's next term, and ``label`` 1 when that start comes no later than
-    ``within_years`` after this term's end. ``observed`` is false where the data end
+    the legislator's next term, and ``label`` 1 when that start comes on or after this term's
+    end, at most ``within_years`` later. ``observed`` is false where the data end
     before the label could be known."""
     t = valid_intervals(distinct_terms(spark, tables_dir)).where(F.col("term_end") <= F.lit(LATEST_PLAUSIBLE_END))
     t = t.where(F.col(ID).isNotNull()).select(
@@ -75,7 +75,6 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
         "term_end",
         (F.col("chamber") == "sen").cast("double").alias("is_sen"),
         length.cast("double").alias("length_days"),
-        F.year("term_start").cast("double").alias("start_year"),
         (F.year("term_start") - F.year("first_term")).cast("double").alias("years_in_office"),
         (length < nominal - 30).cast("double").alias("short_term"),
         (F.col("how") == "special-election").cast("double").alias("special"),
@@ -85,7 +84,7 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
         F.least(F.coalesce(gap, F.lit(3650)), F.lit(3650)).cast("double").alias("gap_before"),
         (F.coalesce(gap, F.lit(9999)) <= 1).cast("double").alias("continuing"),
         F.col("p_next_start").alias("next_start"),
-        (F.col("p_next_start").isNotNull() & (F.col("p_next_start") <= F.add_months("term_end", 12 * within_years)))
+        F.coalesce(F.col("p_next_start").between(F.col("term_end"), F.add_months("term_end", 12 * within_years)), F.lit(False))
         .cast("double")
         .alias("label"),
         (F.col("term_end") <= known_until).alias("observed"),
@@ -96,12 +95,12 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
 def reelection_model(
     spark: SparkSession, tables_dir: str, split: dt.date = dt.date(1990, 1, 1), within_years: int = 3
 ) -> DataFrame:
-    """Fit a logistic regression on terms ending before ``split`` and score the observed
-    terms ending on or after it: ``(id_bioguide, term_id, term_end, label, probability,
+    """Fit a logistic regression on terms whose label was known by ``split`` (they ended
+    ``within_years`` or more before it) and score the observed terms ending on or after it: ``(id_bioguide, term_id, term_end, label, probability,
     prediction)``. Held out by time, so the score measures prediction of later terms."""
     ensure_checkpoint_dir(spark)
     ex = reelection_examples(spark, tables_dir, within_years).where(F.col("observed")).checkpoint(eager=True)
-    train = ex.where(F.col("term_end") < F.lit(split))
+    train = ex.where(F.add_months("term_end", 12 * within_years) < F.lit(split))
     test = ex.where(F.col("term_end") >= F.lit(split))
     pipe = Pipeline(
         stages=[
@@ -122,17 +121,27 @@ def reelection_model(
     )
 
 
+def last_whole_month(spark: SparkSession, tables_dir: str) -> dt.date:
+    """The last month, up to the extract's, that has evictions until its last day or is
+    followed by a month with some."""
+    days = evictions(spark, tables_dir).where(F.col("executed_date") < F.add_months(F.lit(EXTRACT_LAST_MONTH), 1))
+    last = days.agg(F.max("executed_date")).first()[0] or EXTRACT_LAST_MONTH
+    following = last + dt.timedelta(days=1)
+    return (following.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+
+
 def eviction_volume_forecast(
     spark: SparkSession,
     tables_dir: str,
-    last_month: dt.date = EXTRACT_LAST_MONTH,
+    last_month: dt.date | None = None,
     horizon: int = 12,
     fit_months: int = 6,
     pause: tuple[dt.date, dt.date] = (dt.date(2020, 3, 1), dt.date(2021, 12, 1)),
     damping: float = 0.0,
 ) -> DataFrame:
     """Monthly executed evictions per borough for the ``horizon`` months after
-    ``last_month``: ``(borough, month, forecast, lower, upper)``.
+    ``last_month`` (default: the last month that the extract covers whole):
+    ``(borough, month, forecast, lower, upper)``.
 
     The level is the mean of the last ``fit_months`` months of seasonally adjusted counts
     (dockets, latest delivery each) per borough, plus ``damping`` times the fitted linear
@@ -141,6 +150,7 @@ def eviction_volume_forecast(
     backtests cut at November 2022 and November 2023 a flat 6-month level beat both a
     naive 12-month mean and an undamped 24-month trend. History after ``last_month`` is ignored, so the
     same function backtests on an earlier cut-off."""
+    last_month = last_month or last_whole_month(spark, tables_dir)
     history = evictions_monthly_filled(spark, tables_dir).where(F.col("month") <= F.lit(last_month))
     return forecast_from_history(history, last_month, horizon, fit_months, pause, damping)
 

@@ -12,12 +12,13 @@ check of the join-free expansion.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.clean import chamber, chamber_rtrim, clean_gender, imputed_end
-from cohortlens.functions.dates import century_of, year_end_years
+from cohortlens.functions.dates import calendar, century_of, year_end_years
 from cohortlens.operators.anchor import anchors_with_attributes, first_terms
 from cohortlens.operators.profiling import top_groups
 from cohortlens.operators.skew import join_summary
@@ -275,6 +276,50 @@ def cohort_retention_any_dimension(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def retention_by_state_of_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-end retention per state served on each December 31, so that legislators who move
+    count where they serve. Arrivals from other states can lift a share above 1."""
+    t = terms(spark, tables_dir)
+    served = t.select("id_bioguide", "state", F.explode_outer(year_end_years("term_start", "term_end")).alias("year")).distinct()
+    period = F.coalesce(F.col("year") - F.year("first_term"), F.lit(0)).cast("int").alias("period")
+    cells = (
+        served.join(first_terms(t), "id_bioguide")
+        .groupBy("state", period)
+        .agg(F.countDistinct("id_bioguide").cast("long").alias("cohort_retained"))
+    )
+    return normalize(cells, ["state"])
+
+
+# The published curves: view name, its job and the column that names a cohort.
+VIEWS = {
+    "Legislator_Basic_Retention": (basic_retention, None),
+    "AccurateRetention": (year_end_retention, None),
+    "YearlyLegislatorCohort": (retention_by_first_year, "first_year"),
+    "CenturyLegislatorRetention": (retention_by_first_century, "first_century"),
+    "FirstStateRetention": (retention_top_first_states, "first_state"),
+    "GenderRetention": (retention_by_gender, "gender"),
+    "GenderRetention1917to2000": (retention_by_gender_1917_1999, "gender"),
+}
+
+
+def publish_retention_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every named view, ``CalendarTable`` included, and return the curves as one long
+    table for plotting, with the cohort as text."""
+    publish_view(calendar(spark), "CalendarTable")
+    curves = [
+        job(spark, tables_dir).select(
+            F.lit(name).alias("view_name"),
+            (F.col(key) if key else F.lit(None)).cast("string").alias("cohort"),
+            "period",
+            "cohort_size",
+            "cohort_retained",
+            "pct_retained",
+        )
+        for name, (job, key) in VIEWS.items()
+    ]
+    return reduce(DataFrame.unionByName, curves)
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named like the tables.
 
@@ -452,3 +497,15 @@ COHORT_RETENTION_ANY_DIMENSION_SQL = _year_end_curve_sql(
     where=_WINDOW,
     end=_IMPUTED_END,
 )
+
+RETENTION_BY_STATE_OF_SERVICE_SQL = f"""
+WITH a AS (SELECT id_bioguide, min(term_start) AS first_term FROM {_TERMS} GROUP BY 1),
+cells AS (
+  SELECT t.state, COALESCE(year(ye.d) - year(a.first_term), 0) AS period, count(DISTINCT t.id_bioguide) AS cohort_retained
+  FROM {_TERMS} t JOIN a USING (id_bioguide)
+  LEFT JOIN {_YEAR_ENDS} ye ON ye.d BETWEEN t.term_start AND t.term_end
+  GROUP BY 1, 2)
+SELECT state, period, first_value(cohort_retained) OVER w AS cohort_size, cohort_retained,
+  cohort_retained / first_value(cohort_retained) OVER w AS pct_retained
+FROM cells WINDOW w AS (PARTITION BY state ORDER BY period)
+"""

@@ -14,13 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.dates import century_of
 from cohortlens.functions.clean import CHAMBERS, clean_gender
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.profiling import column_profile as profile_columns
 from cohortlens.operators.profiling import duplicate_report
+from cohortlens.operators.retention import retention
 from cohortlens.operators.skew import join_summary
 from cohortlens.plans.common import evictions, legislators, terms
-from cohortlens.sources.tables import EVICTIONS_SCHEMA, LEGISLATORS_SCHEMA, TERMS_SCHEMA, table_root, write_table
+from cohortlens.sources.tables import EVICTIONS_SCHEMA, LEGISLATORS_SCHEMA, TERMS_SCHEMA, read_table, table_root, write_table
 
 ID = "id_bioguide"
 # Ends after this date are placeholders rather than real term ends.
@@ -142,6 +144,19 @@ def legislator_identity_components(spark: SparkSession, tables_dir: str) -> Data
     return labels.join(size, "component").select(ID, F.col("component").alias("person_id"), "component_size")
 
 
+def retention_by_person(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Year-end retention per first century from raw deliveries: terms that fail a check go to
+    a quarantine table (see :func:`validate_terms`), and a person filed under several ids
+    counts once, from the earliest term under any of them."""
+    base = out_dir or table_root(spark, tables_dir, "legislators_terms", "terms_of_persons")
+    validate_terms(spark, tables_dir, base)
+    persons = legislator_identity_components(spark, tables_dir).select(ID, "person_id")
+    checked = read_table(spark, f"{base}/clean_terms")
+    served = join_summary(checked, persons, [ID], F.col("term_id"), how="inner")
+    century = {"first_century": century_of("first_term")}
+    return retention(served, id_col="person_id", anchor_keys=century, by=["first_century"])
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named like the tables.
 

@@ -4,18 +4,21 @@ import pytest
 
 from cohortlens.plans import retention_jobs as rj
 
-VIEWS = {
-    "Legislator_Basic_Retention": rj.basic_retention,
-    "AccurateRetention": rj.year_end_retention,
-    "YearlyLegislatorCohort": rj.retention_by_first_year,
-    "CenturyLegislatorRetention": rj.retention_by_first_century,
-    "FirstStateRetention": rj.retention_top_first_states,
-    "GenderRetention": rj.retention_by_gender,
-    "GenderRetention1917to2000": rj.retention_by_gender_1917_1999,
-}
-
-
-@pytest.mark.parametrize("name", VIEWS)
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.mark.parametrize("name", rj.VIEWS)
 def test_view_holds_the_result(spark, sf001, name):
-    want = sorted(map(str, VIEWS[name](spark, sf001).collect()))
-    assert want and sorted(map(str, spark.table(name).collect())) == want
+    want = rows(rj.VIEWS[name][0](spark, sf001))
+    assert want and rows(spark.table(name)) == want
+
+
+def test_all_views_published_at_once(spark, sf001):
+    every = rj.publish_retention_views(spark, sf001).cache()
+    for name, (_, key) in rj.VIEWS.items():
+        cohort = f"cast({key} AS string)" if key else "cast(null AS string)"
+        view = spark.table(name).selectExpr(f"'{name}' AS view_name", f"{cohort} AS cohort", "period", "cohort_size", "cohort_retained", "pct_retained")
+        assert rows(every.where(f"view_name = '{name}'")) == rows(view)
+    assert spark.table("CalendarTable").count() == 92_773
