@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,22 +110,27 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, i
     NULL or empty text is its end token alone."""
     end = np.uint32(end_id).tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                rows = [
-                    (doc, i, i * capacity, ids[4 * i * capacity : 4 * (i + 1) * capacity])
-                    for doc, ids in zip(part.iloc[:, 0], (x + end for x in encode.ids(part.iloc[:, 1])))
-                    for i in range(-(-len(ids) // (4 * capacity)))
-                ]
-                out = pd.DataFrame(rows, columns=["id", "piece", "start", "ids"])
-                out["length"] = out["ids"].str.len() // 4
-                yield out.astype({"id": part.iloc[:, 0].dtype})
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                ids = [x + end for x in encode.ids(part.column(1).to_pylist())]
+                places = [(row, i) for row, x in enumerate(ids) for i in range(-(-len(x) // (4 * capacity)))]
+                pieces = [ids[row][4 * i * capacity : 4 * (i + 1) * capacity] for row, i in places]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0).take(pa.array([row for row, _ in places], pa.int64())),
+                        pa.array([i for _, i in places], pa.int32()),
+                        pa.array([i * capacity for _, i in places], pa.int64()),
+                        pa.array(pieces, pa.binary()),
+                        pa.array([len(x) // 4 for x in pieces], pa.int64()),
+                    ],
+                    names=["id", "piece", "start", "ids", "length"],
+                )
 
     kind = docs.schema[id].dataType.simpleString()
-    pieces = docs.select(id, text).mapInPandas(cut, f"id {kind}, piece int, start long, ids binary, length long")
+    pieces = docs.select(id, text).mapInArrow(cut, f"id {kind}, piece int, start long, ids binary, length long")
     return pieces.select(F.col("id").alias(id), "piece", "start", "length", "ids")
 
 

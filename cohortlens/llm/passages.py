@@ -21,6 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,21 +69,24 @@ def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int = 50, sla
     kind = docs.schema[id].dataType.simpleString()
     width = min_words - slack + 1
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at : at + 512]
-                found = [chosen_windows(t, min_words, slack) for t in part["_text"]]
-                sizes = [len(p) for p, _ in found]
-                yield pd.DataFrame({
-                    "_digest": np.concatenate([d for _, d in found]),
-                    "_doc": part["_doc"].repeat(sizes).array,
-                    "_key": part["_key"].repeat(sizes).array,
-                    "_at": np.concatenate([p for p, _ in found]),
-                })
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                found = [chosen_windows(t.as_py(), min_words, slack) for t in part.column("_text")]
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([d for _, d in found])),
+                        part.column("_doc").take(rows),
+                        part.column("_key").take(rows),
+                        pa.array(np.concatenate([p for p, _ in found]).astype(np.int32)),
+                    ],
+                    names=["_digest", "_doc", "_key", "_at"],
+                )
 
     named = docs.where(F.length(text) >= 2 * width - 1).select(F.col(id).alias("_doc"), _row_key(id, text).alias("_key"), F.col(text).alias("_text"))
-    every = named.mapInPandas(windows, f"_digest long, _doc {kind}, _key long, _at int")
+    every = named.mapInArrow(windows, f"_digest long, _doc {kind}, _key long, _at int")
     counts = every.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
     found = checkpointed(every.join(checkpointed(counts), "_digest"))
     first = found.groupBy("_digest").agg(F.min(F.struct("_doc", "_key", "_at")).alias("_first"))

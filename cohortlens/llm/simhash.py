@@ -22,6 +22,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,10 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 5, name: str = "fingerprint") -> DataFrame:
     """``docs`` with the column ``name`` holding the fingerprint of ``text`` as a long."""
 
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        # One text at a time becomes a Python string, never a whole batch.
+        return pa.array([text_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return docs.withColumn(name, fingerprint(F.col(text)))
 
