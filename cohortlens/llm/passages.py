@@ -1,15 +1,19 @@
 """Removing passages that repeat, within and across documents, wherever they begin.
 
-Repeated passages seldom fill whole lines: they stand in the middle of other text. So the
-units compared here are not lines but windows of words. Words are normalised (A-Z in
-lower case, split at ASCII white space), and of every ``slack`` neighbouring windows of
+Repeated passages often begin in the middle of lines, and short lines often repeat among
+other text each time. So three kinds of units are compared: windows of words, whole lines,
+and whole paragraphs (lines up to an empty one). Lines and paragraphs count from
+``min_line_words`` words on, as shorter ones are mostly headings, list items and brackets
+that belong to their text. Words are normalised (A-Z in lower case, split at ASCII white
+space), and of every ``slack`` neighbouring windows of
 ``min_words - slack + 1`` words the one with the smallest digest is chosen. The choice
 depends on the words alone, so a passage of ``min_words`` words or more shares chosen
 windows with each of its copies. Digests are counted globally; of those that repeat, the
 occurrence ranked first by (document id, position) stays and the others are removed. At
-either end of a removed passage fewer than ``slack`` words can stay.
+either end of a removed passage that does not fill its lines fewer than ``slack`` words can
+stay.
 
-NULL and empty texts, and texts shorter than a window, lose nothing. Rows repeated with the
+NULL and empty texts lose nothing. Rows repeated with the
 same id and text count as one occurrence and are treated alike.
 """
 
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,62 +50,87 @@ def _window_digests(values: np.ndarray, width: int) -> np.ndarray:
     return digest
 
 
-def chosen_windows(text: str | None, min_words: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, digests) of the windows chosen in a text, by word."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
+def _chosen_windows(values: np.ndarray, min_words: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """(positions, digests) of the windows chosen among the words with these values."""
     width = min_words - slack + 1
-    if len(words) < width:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    if len(values) < width:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     digest = _window_digests(values, width)
     span = min(slack, len(digest))
     picked = np.lib.stride_tricks.sliding_window_view(digest, span).argmin(axis=1) + np.arange(len(digest) - span + 1)
     at = np.unique(picked)
-    return at, digest[at].view(np.int64)
+    return at, digest[at]
+
+
+def _lines_and_paragraphs(sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(begins, ends), by word, of the lines with ``sizes`` words and of the paragraphs of
+    several lines, where they have ``least`` words or more."""
+    ends = np.cumsum(sizes)
+    edges = np.diff(np.r_[False, sizes > 0, False].astype(np.int8))
+    first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+    first, last = first[last > first], last[last > first]
+    begins, ends = np.r_[ends - sizes, (ends - sizes)[first]], np.r_[ends, ends[last]]
+    long = ends - begins >= least
+    return begins[long], ends[long]
+
+
+def text_units(text: str | None, min_words: int, slack: int, min_line_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(spans, digests) of the units of a text. A span has the position of the first word in
+    its upper 32 bits and the number of words in the lower ones."""
+    lines = [line.split() for line in (text or "").encode("utf-8", "replace").lower().split(b"\n")]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, sizes.sum())
+    at, windows = _chosen_windows(values, min_words, slack)
+    begins, ends = _lines_and_paragraphs(sizes, min_line_words)
+    whole = np.fromiter((xxhash.xxh3_64_intdigest(values[a:b].tobytes()) for a, b in zip(begins, ends)), np.uint64, len(begins))
+    spans = np.r_[at << 32 | (min_words - slack + 1), begins << 32 | (ends - begins)]
+    return spans, np.r_[windows, whole].view(np.int64)
 
 
 def _row_key(id: str, text: str) -> Column:
     return F.xxhash64(F.col(id), F.col(text))
 
 
-def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int = 50, slack: int = 9) -> DataFrame:
+def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int = 50, slack: int = 9, min_line_words: int = 5) -> DataFrame:
     """``(_key, _from, _to)``: the words to remove from each document, as half-open spans."""
     kind = docs.schema[id].dataType.simpleString()
-    width = min_words - slack + 1
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = [chosen_windows(t.as_py(), min_words, slack) for t in part.column("_text")]
+                found = [text_units(t.as_py(), min_words, slack, min_line_words) for t in part.column("_text")]
                 rows = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate([d for _, d in found])),
                         part.column("_doc").take(rows),
                         part.column("_key").take(rows),
-                        pa.array(np.concatenate([p for p, _ in found]).astype(np.int32)),
+                        pa.array(np.concatenate([p for p, _ in found])),
                     ],
-                    names=["_digest", "_doc", "_key", "_at"],
+                    names=["_digest", "_doc", "_key", "_span"],
                 )
 
-    named = docs.where(F.length(text) >= 2 * width - 1).select(F.col(id).alias("_doc"), _row_key(id, text).alias("_key"), F.col(text).alias("_text"))
-    every = named.mapInArrow(windows, f"_digest long, _doc {kind}, _key long, _at int")
+    named = docs.where(F.length(text) >= 2 * min(min_line_words, min_words - slack + 1) - 1).select(F.col(id).alias("_doc"), _row_key(id, text).alias("_key"), F.col(text).alias("_text"))
+    every = named.mapInArrow(units, f"_digest long, _doc {kind}, _key long, _span long")
     counts = every.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
     found = checkpointed(every.join(checkpointed(counts), "_digest"))
-    first = found.groupBy("_digest").agg(F.min(F.struct("_doc", "_key", "_at")).alias("_first"))
+    first = found.groupBy("_digest").agg(F.min(F.struct("_doc", "_key", "_span")).alias("_first"))
     marked = found.join(checkpointed(first), "_digest")
     here = (F.col("_first._key") == F.col("_key")) & F.col("_first._doc").eqNullSafe(F.col("_doc"))
-    begin = F.when(here, F.greatest(F.col("_at"), F.col("_first._at") + width)).otherwise(F.col("_at"))
+    at, words, first_at = F.shiftright("_span", 32).cast("int"), F.col("_span").bitwiseAND(0xFFFFFFFF).cast("int"), F.shiftright("_first._span", 32).cast("int")
+    begin = F.when(here, F.greatest(at, first_at + words)).otherwise(at)
     # Where a text repeats itself with overlap, its first window stays whole.
-    marked = marked.select("_key", begin.alias("_from"), (F.col("_at") + width).alias("_to"), (here & (F.col("_at") == F.col("_first._at"))).alias("_kept"))
+    marked = marked.select("_key", begin.alias("_from"), (at + words).alias("_to"), (here & (at == first_at)).alias("_kept"))
     return marked.where("not _kept and _from < _to").select("_key", "_from", "_to")
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50, slack: int = 9) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50, slack: int = 9, min_line_words: int = 5
+) -> DataFrame:
     """``docs`` with ``text`` cut and ``removed``: the spans taken out as (start, end) code
     points of the original text. A column already named ``removed`` is replaced."""
-    spans = repeated_spans(docs, id, text, min_words, slack)
+    spans = repeated_spans(docs, id, text, min_words, slack, min_line_words)
     spans = checkpointed(spans.groupBy("_key").agg(F.collect_set(F.struct("_from", "_to")).alias("_spans")))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
@@ -135,5 +164,6 @@ def _cut(text: str, spans) -> tuple[str, list[dict[str, int]]]:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with passages of 50 words or more removed that an earlier text has."""
+    """Every document without the passages of 50 words or more, and the whole lines and
+    paragraphs of 5 or more, that an earlier text has."""
     return remove_repeats(load(spark, tables_dir, "documents"))

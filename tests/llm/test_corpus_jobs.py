@@ -113,6 +113,20 @@ def test_repeated_passage_stays_once(docs):
     assert 42 <= len(after[26][0]["text"].split()) <= 60  # a text that repeats itself keeps its first window
 
 
+def test_repeated_lines_and_paragraphs_stay_once(spark):
+    # Made-up texts: a line and a paragraph of short lines, among other text each time.
+    line, verse = "Please  share this page with all your friends", "one grey stone\ntwo green\nthree blue lamps"
+    rows = [
+        (1, f"{prose(1, 12)}\n{line}\n{prose(2, 8)}\n\n{verse}\n\nshort line"),
+        (2, f"{prose(3, 7)}\n{line.upper()}\r\n{prose(4, 9)}\nshort line"),
+        (3, f"{verse}\n\n{prose(5, 6)} {line}\n{line}"),
+    ]
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1]
+    assert got[2] == f"{prose(3, 7)}\n{prose(4, 9)}\nshort line"
+    assert got[3] == f"{prose(5, 6)} {line}\n"
+
+
 def test_quality_counts(docs):
     for r in quality.score_quality(docs).collect():
         words = (r["text"] or "").split()
