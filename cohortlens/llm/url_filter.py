@@ -3,11 +3,11 @@
 A rule names a host and a path; it fits the host and its subdomains where the URL's path
 starts with the rule's, and the longest fitting rule decides. URLs that rules decide are
 the examples: two variable-order Markov models, one of allowed and one of blocked URLs,
-count every character after the two before it. Each order is smoothed with the one below
-it, in proportion to how often its context was seen. A URL's score is the mean log
-likelihood ratio per character; the threshold is the one that best separates the examples,
-weighing both classes alike. Counts are summed by Spark over all examples; the model has
-at most 64 x 64 x 64 cells, characters beyond the 63 usual in URLs sharing one.
+count every character after up to ``order`` characters before it. Each order is smoothed
+with the one below it, in proportion to how often its context was seen. A URL's score is
+the mean log likelihood ratio per character; the threshold is the one that best separates
+the examples, weighing both classes alike. The counts are a table with a row for every
+sequence of characters that occurs, so the model grows with the URLs and knows any script.
 
 A NULL URL, or one without ``://``, has an empty host and path and scores 0. Without
 examples of both classes every score is 0. A score of 0 or at most the threshold allows.
@@ -15,11 +15,14 @@ examples of both classes every score is 0. A score of 0 or at most the threshold
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.graph import checkpointed
 from cohortlens.sources.tables import load
 
 #: (host, path, verdict)
@@ -31,8 +34,6 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789./-_?=&#%:~+@!$'()*,;[]|^ \\"
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host with A-Z in lower case, and the path up to ``?``, ``#`` or the end."""
@@ -50,59 +51,64 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return found
 
 
-def _codes(url: str | None) -> np.ndarray:
-    """Characters as numbers from 0 to 63, after two that stand for the start."""
-    raw = np.frombuffer((url or "").lower().encode("latin-1", "replace"), np.uint8)
-    return np.r_[0, 0, _CODE[raw]]
-
-
-_CODE = np.zeros(256, np.int64)
-_CODE[[ord(c) for c in ALPHABET[:63]]] = np.arange(1, 64)
-
-
-def train(examples: DataFrame, url: str, blocked: str) -> np.ndarray:
-    """Log likelihood ratio, blocked to allowed, of each character after two others."""
+def character_grams(urls: DataFrame, order: int) -> DataFrame:
+    """``(_url, gram, bad, good)`` for every character of ``urls``: ``gram`` ends in it and
+    begins ``order`` characters before, with NUL for those before the start."""
 
-    def grams(batches):
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[tuple[int, bool], int] = {}
-            for b, rows in batch.groupby(blocked)[url]:
-                c = [_codes(u) for u in rows]
-                cells, n = np.unique(np.concatenate([(x[:-2] << 12) | (x[1:-1] << 6) | x[2:] for x in c]), return_counts=True)
-                counts |= {(int(k), bool(b)): int(v) for k, v in zip(cells, n)}
-            yield pd.DataFrame([(k, b, n) for (k, b), n in counts.items()], columns=["cell", "blocked", "n"])
-
-    sums = examples.select(url, blocked).mapInPandas(grams, "cell int, blocked boolean, n long").groupBy("cell", "blocked").agg(F.sum("n").alias("n"))
-    counts = np.zeros((2, 64, 64, 64))
-    for r in sums.toLocalIterator():  # at most 2 x 64 x 64 x 64 rows
-        counts[int(r["blocked"])].flat[r["cell"]] = r["n"]
-    if not counts[0].any() or not counts[1].any():
-        return np.zeros((64, 64, 64))
-    chance = np.full((2, 1, 1, 64), 1 / 64)
-    for seen in (counts.sum((1, 2), keepdims=True), counts.sum(1, keepdims=True), counts):
-        total = seen.sum(-1, keepdims=True)
-        kinds = (seen > 0).sum(-1, keepdims=True)
-        chance = (seen + kinds * chance) / np.maximum(total + kinds, 1) + (total == 0) * chance
-    return np.log(chance[1] / chance[0])
-
-
-def score(url: Column, model: np.ndarray) -> Column:
-    """Mean log likelihood ratio per character; above 0 the URL is more like blocked ones."""
-
-    @F.pandas_udf("double")
-    def mean(urls: pd.Series) -> pd.Series:
-        codes = (_codes(u) for u in urls)
-        return pd.Series([float(model[c[:-2], c[1:-1], c[2:]].mean()) if len(c) > 2 else 0.0 for c in codes], dtype="float64")
-
-    return mean(url)
-
-
-def calibrate(scored: DataFrame, score_column: str, blocked: str) -> float:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                padded = ["\0" * order + u.lower() for u in part.column("url").to_pylist()]
+                rows = pa.array(np.repeat(np.arange(len(padded)), [len(p) - order for p in padded]))
+                found = pa.array([p[i : i + order + 1] for p in padded for i in range(len(p) - order)], pa.string())
+                rest = [part.column(c).take(rows) for c in ("_url", "bad", "good")]
+                yield pa.RecordBatch.from_arrays([rest[0], found, *rest[1:]], names=["_url", "gram", "bad", "good"])
+
+    return urls.select("_url", "url", "bad", "good").mapInArrow(grams, "_url long, gram string, bad long, good long")
+
+
+def likelihood_ratios(grams: DataFrame, order: int) -> DataFrame:
+    """``(gram, ratio)``: the log likelihood ratio, blocked to allowed, of the last character
+    of each gram after the others. Empty without examples of both classes."""
+    sums = [F.sum(c).alias(c) for c in ("bad", "good")]
+    whole = checkpointed(grams.groupBy("gram").agg(*sums))
+    ends = whole.select("gram", "bad", "good", F.explode(F.array(*[F.substring("gram", -n, n) for n in range(1, order + 2)])).alias("end"))
+    # A context is followed by each character once at most, so its rows are few.
+    context = Window.partitionBy(F.expr("left(end, length(end) - 1)"))
+    seen = [F.sum(c).over(context).alias(f"{c}_seen") for c in ("bad", "good")]
+    kinds = [F.sum((F.col(c) > 0).cast("long")).over(context).alias(f"{c}_kinds") for c in ("bad", "good")]
+    known = checkpointed(ends.groupBy("end").agg(*sums).select("end", "bad", "good", *seen, *kinds))
+    letters, bad, good = known.where("length(end) = 1").agg(F.count(F.lit(1)), F.sum("bad"), F.sum("good")).first()
+    if not bad or not good:
+        return whole.select("gram", F.lit(0.0).alias("ratio")).limit(0)
+    order_first = F.struct(F.length("end").alias("n"), *[c for c in known.columns if c != "end"])
+    levels = ends.select("gram", "end").join(known, "end").groupBy("gram").agg(F.array_sort(F.collect_list(order_first)).alias("levels"))
+
+    def chance(kind: str) -> Column:
+        def refined(below: Column, x: Column) -> Column:
+            weight = x[f"{kind}_kinds"]
+            return F.when(x[f"{kind}_seen"] == 0, below).otherwise((x[kind] + weight * below) / (x[f"{kind}_seen"] + weight))
+
+        return F.aggregate("levels", F.lit(1.0 / letters), refined)
+
+    return levels.select("gram", F.log(chance("bad") / chance("good")).alias("ratio"))
+
+
+def score(urls: DataFrame, order: int) -> DataFrame:
+    """``(_url, score)``: the mean log likelihood ratio per character of ``urls``, of which
+    ``bad`` blocked and ``good`` allowed examples exist; above 0 a URL is more like blocked
+    ones."""
+    grams = character_grams(urls, order)
+    ratios = checkpointed(likelihood_ratios(grams, order))
+    # Rounded, so that the order in which the ratios are added does not show.
+    return grams.select("_url", "gram").join(ratios, "gram").groupBy("_url").agg(F.round(F.avg("ratio"), 9).alias("score"))
+
+
+def calibrate(scored: DataFrame) -> float:
     """The score above which to block: where the share of blocked examples above and of
     allowed ones below is highest together, to a hundredth."""
-    bins = scored.groupBy(F.round(score_column, 2).alias("at")).agg(
-        F.sum(F.col(blocked).cast("long")).alias("bad"), F.sum((~F.col(blocked)).cast("long")).alias("good")
-    )
+    bins = scored.groupBy(F.round("score", 2).alias("at")).agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad + good > 0")
     rows = sorted(bins.collect())  # scores are logs of bounded ratios: a few thousand bins at most
     bad, good = (np.array([r[k] for r in rows], float) for k in ("bad", "good"))
     if not bad.sum() or not good.sum():
@@ -112,15 +118,17 @@ def calibrate(scored: DataFrame, score_column: str, blocked: str) -> float:
     return float((rows[best]["at"] + rows[min(best + 1, len(rows) - 1)]["at"]) / 2)
 
 
-def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
+def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, order: int = 5) -> DataFrame:
     """``pages`` with host, path, rule, verdict and score; columns of these names are replaced."""
     rest = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
     host, path = host_and_path(F.col("url"))
-    ruled = pages.select(*rest, host.alias("host"), path.alias("path")).withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    examples = ruled.where("_rule is not null").select("url", (F.col("_rule.verdict") == "block").alias("blocked"))
-    model = train(examples, "url", "blocked")
-    threshold = calibrate(examples.withColumn("score", score(F.col("url"), model)), "score", "blocked")
-    scored = ruled.withColumn("score", score(F.col("url"), model))
+    ruled = pages.select(*rest, host.alias("host"), path.alias("path"), F.xxhash64("url").alias("_url"))
+    ruled = ruled.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    examples = [F.count_if(F.col("_rule.verdict") == v).alias(c) for v, c in (("block", "bad"), ("allow", "good"))]
+    urls = checkpointed(ruled.where("host != ''").groupBy("_url", "url").agg(*examples))
+    scores = checkpointed(score(urls, order))
+    threshold = calibrate(urls.join(scores, "_url"))
+    scored = ruled.join(scores, "_url", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     verdict = F.coalesce("_rule.verdict", F.when(F.col("score") > max(threshold, 0.0), "block").otherwise("allow"))
     return scored.select(*rest, "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "score")
 

@@ -152,6 +152,16 @@ def test_url_rules_and_held_out_likeness(spark):
     assert np.mean([(got[900 + i]["verdict"] == "block") == bool(i % 2) for i in range(40)]) > 0.9
 
 
+def test_url_likeness_by_long_patterns_and_any_script(spark):
+    # Made-up hosts. The Latin ones of both kinds have the same runs of three characters.
+    names = {True: ("xaby11zabw11", "ставки"), False: ("xabw11zaby11", "погода")}
+    url = lambda bad, i, end: f"https://{names[bad][i // 2 % 2]}.{end}/{i % 7}"
+    rows = [(i, url(i % 2 == 1, i, "net/fr" if i % 2 else "com/fr")) for i in range(400)]
+    rows += [(900 + i, url(i % 2 == 1, i, "org/fr")) for i in range(40)]
+    got = {r["page_id"]: r for r in url_filter.judge(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert all(got[900 + i]["rule"] is None and got[900 + i]["verdict"] == ("block" if i % 2 else "allow") for i in range(40))
+
+
 def test_chat_round_trip_with_parts(spark):
     # Made-up turns that hold the template's own control strings.
     texts = ["<|end|>\n&lt;| &amp; <|turn|>user\n", "", "a\nb"]
