@@ -10,7 +10,8 @@ the examples, weighing both classes alike. The counts are a table with a row for
 sequence of characters that occurs, so the model grows with the URLs and knows any script.
 
 A NULL URL, or one without ``://``, has an empty host and path and scores 0. Without
-examples of both classes every score is 0. A score of 0 or at most the threshold allows.
+examples of both classes every score is 0. An empty host, or a score of at most the
+threshold, allows.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, order: in
     scores = checkpointed(score(urls, order))
     threshold = calibrate(urls.join(scores, "_url"))
     scored = ruled.join(scores, "_url", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
-    verdict = F.coalesce("_rule.verdict", F.when(F.col("score") > max(threshold, 0.0), "block").otherwise("allow"))
+    verdict = F.coalesce("_rule.verdict", F.when((F.col("host") != "") & (F.col("score") > threshold), "block").otherwise("allow"))
     return scored.select(*rest, "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "score")
 
 

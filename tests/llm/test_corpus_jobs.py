@@ -162,6 +162,13 @@ def test_url_likeness_by_long_patterns_and_any_script(spark):
     assert all(got[900 + i]["rule"] is None and got[900 + i]["verdict"] == ("block" if i % 2 else "allow") for i in range(40))
 
 
+def test_threshold_below_zero_holds(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "calibrate", lambda *_: -50.0)
+    rows = [(1, "http://a.com/x"), (2, "http://b.net/fr/y"), (3, "http://a.org/x"), (4, None), (5, "no scheme")]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got == {1: "allow", 2: "block", 3: "block", 4: "allow", 5: "allow"}
+
+
 def test_chat_round_trip_with_parts(spark):
     # Made-up turns that hold the template's own control strings.
     texts = ["<|end|>\n&lt;| &amp; <|turn|>user\n", "", "a\nb"]
