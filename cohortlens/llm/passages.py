@@ -113,10 +113,10 @@ def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int = 50, sla
 
     named = docs.where(F.length(text) >= 2 * min(min_line_words, min_words - slack + 1) - 1).select(F.col(id).alias("_doc"), _row_key(id, text).alias("_key"), F.col(text).alias("_text"))
     every = named.mapInArrow(units, f"_digest long, _doc {kind}, _key long, _span long")
-    counts = every.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
-    found = checkpointed(every.join(checkpointed(counts), "_digest"))
-    first = found.groupBy("_digest").agg(F.min(F.struct("_doc", "_key", "_span")).alias("_first"))
-    marked = found.join(checkpointed(first), "_digest")
+    first = every.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_doc", "_key", "_span")).alias("_first"))
+    # Written and read back, both inputs of the join are plain shuffles, of which a digest with
+    # very many occurrences can be split over several tasks.
+    marked = every.join(checkpointed(first.where("_n > 1").drop("_n")), "_digest")
     here = (F.col("_first._key") == F.col("_key")) & F.col("_first._doc").eqNullSafe(F.col("_doc"))
     at, words, first_at = F.shiftright("_span", 32).cast("int"), F.col("_span").bitwiseAND(0xFFFFFFFF).cast("int"), F.shiftright("_first._span", 32).cast("int")
     begin = F.when(here, F.greatest(at, first_at + words)).otherwise(at)

@@ -118,6 +118,8 @@ def fingerprint_links(prints: DataFrame, column: str, max_bits: int = 3) -> Data
         return F.transform(F.array(*map(F.lit, flips)), lambda x: base.bitwiseXOR(x))
 
     variants = F.concat(*[ball(*b) for b in _balls(max_bits)])
+    # A few merged partitions of fingerprints would become very large ones of variants.
+    prints = prints.repartition(-(-prints.count() // 10_000) or 1, column)
     buckets = prints.select(F.explode(variants).alias("key"), F.col(column).alias("print"))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

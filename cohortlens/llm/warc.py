@@ -32,6 +32,7 @@ RECORD = "url string, page_id long, record_type string, payload_bytes long, payl
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    uri = uri.replace("s3a://", "s3://", 1)  # Hadoop's name for the same storage
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
@@ -112,7 +113,11 @@ def read_records(index: DataFrame, root: str, max_read: int = 8 << 20) -> DataFr
                 out = pd.DataFrame(found, columns=[c.split()[0] for c in RECORD.split(", ")])
                 yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
+    # The rows are small and what they point to is not, so tasks are sized by that.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total // (8 * max_read), min(total >> 20, cores), 1)
+    return index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,6 +195,26 @@ def test_archives_give_back_payloads(spark, scratch_dir):
     assert warc.read_records(index.where("url = 'z'"), f"{scratch_dir}/warc").count() == 1
 
 
+@pytest.mark.parametrize("differs", [slice(0, 64), slice(0, 32), slice(9, 11)])
+def test_vector_links_are_found_however_they_differ(spark, differs):
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((3000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    way = np.zeros_like(base)
+    way[:, differs] = rng.standard_normal(way[:, differs].shape)
+    way *= 0.19 / np.linalg.norm(way, axis=1, keepdims=True)
+    x = np.concatenate([base, base + way]).astype(np.float32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)] + [(9000, [1.0, 2.0], 1), (9001, [2.0, 4.0], 1), (9002, [1.0, 2.0, 0.0], 1)]
+    got = {r["vec_id"]: r["n_links"] for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    y = x.astype(np.float64)
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    hit = y @ y.T >= 0.98
+    np.fill_diagonal(hit, False)
+    links = np.array([got[i] for i in range(len(x))])
+    assert (links <= hit.sum(1)).all() and links.sum() >= 0.99 * hit.sum() > 0
+    assert (got[9000], got[9001], got[9002]) == (1, 1, 0)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 16))
