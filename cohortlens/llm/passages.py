@@ -8,10 +8,13 @@ that belong to their text. Words are normalised (A-Z in lower case, split at ASC
 space), and of every ``slack`` neighbouring windows of
 ``min_words - slack + 1`` words the one with the smallest digest is chosen. The choice
 depends on the words alone, so a passage of ``min_words`` words or more shares chosen
-windows with each of its copies. Digests are counted globally; of those that repeat, the
-occurrence ranked first by (document id, position) stays and the others are removed. At
-either end of a removed passage that does not fill its lines fewer than ``slack`` words can
-stay.
+windows with each of its copies. Of the occurrences of a digest, the one ranked first by
+(document id, position) stays and the others are removed. At either end of a removed passage
+that does not fill its lines fewer than ``slack`` words can stay.
+
+A task first compares the units that it made itself, up to ``held_units`` at a time. All but
+the first of a digest are removed whatever other tasks hold, so only the first ones are
+grouped globally, and a line that stands in every document is no large group.
 
 NULL and empty texts lose nothing. Rows repeated with the
 same id and text count as one occurrence and are treated alike.
@@ -26,8 +29,9 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.graph import checkpointed
@@ -91,38 +95,60 @@ def _row_key(id: str, text: str) -> Column:
     return F.xxhash64(F.col(id), F.col(text))
 
 
-def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int = 50, slack: int = 9, min_line_words: int = 5) -> DataFrame:
+def _first_of_each(docs: list[pa.RecordBatch], found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+    """What ``found``, the units of the rows of ``docs`` (_doc, _key), tells by itself: the first
+    unit of each digest, and with ``_late`` the words that the others lose, filed under their
+    own document instead of the digest."""
+    rows = pa.Table.from_batches(docs).combine_chunks()
+    keys = rows["_key"].to_numpy()
+    order = pc.sort_indices(rows, [("_doc", "ascending"), ("_key", "ascending")], null_placement="at_start").to_numpy()
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    row = np.repeat(np.arange(len(keys)), [len(spans) for spans, _ in found])
+    spans, digests = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    order = np.lexsort((spans, rank[row], digests))
+    row, spans, digests = row[order], spans[order], digests[order]
+    lead = np.r_[True, digests[1:] != digests[:-1]]
+    first = np.flatnonzero(lead)[np.cumsum(lead) - 1]
+    begin, end = spans >> 32, (spans >> 32) + (spans & 0xFFFFFFFF)
+    here = ~lead & (keys[row] == keys[row[first]])
+    begin = np.where(here, np.maximum(begin, end[first]), begin)
+    used = lead | ((begin < end) & ~(here & (spans == spans[first])))
+    row, late = row[used], ~lead[used]
+    of = rows.take(pa.array(row))
+    columns = [late, np.where(late, keys[row], digests[used]), of["_doc"], of["_key"], begin[used].astype(np.int32), end[used].astype(np.int32)]
+    return pa.table(columns, names=["_late", "_digest", "_doc", "_key", "_from", "_to"]).to_batches()
+
+
+def repeated_spans(
+    docs: DataFrame, id: str, text: str, min_words: int = 50, slack: int = 9, min_line_words: int = 5, held_units: int = 1_000_000
+) -> DataFrame:
     """``(_key, _from, _to)``: the words to remove from each document, as half-open spans."""
-    kind = docs.schema[id].dataType.simpleString()
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, found, held = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = [text_units(t.as_py(), min_words, slack, min_line_words) for t in part.column("_text")]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([d for _, d in found])),
-                        part.column("_doc").take(rows),
-                        part.column("_key").take(rows),
-                        pa.array(np.concatenate([p for p, _ in found])),
-                    ],
-                    names=["_digest", "_doc", "_key", "_span"],
-                )
+                rows.append(part.select(["_doc", "_key"]))
+                found += [text_units(t.as_py(), min_words, slack, min_line_words) for t in part.column("_text")]
+                held += sum(len(spans) for spans, _ in found[-part.num_rows :])
+                if held >= held_units:
+                    yield from _first_of_each(rows, found)
+                    rows, found, held = [], [], 0
+        if held:
+            yield from _first_of_each(rows, found)
 
     named = docs.where(F.length(text) >= 2 * min(min_line_words, min_words - slack + 1) - 1).select(F.col(id).alias("_doc"), _row_key(id, text).alias("_key"), F.col(text).alias("_text"))
-    every = named.mapInArrow(units, f"_digest long, _doc {kind}, _key long, _span long")
-    first = every.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_doc", "_key", "_span")).alias("_first"))
-    # Written and read back, both inputs of the join are plain shuffles, of which a digest with
-    # very many occurrences can be split over several tasks.
-    marked = every.join(checkpointed(first.where("_n > 1").drop("_n")), "_digest")
-    here = (F.col("_first._key") == F.col("_key")) & F.col("_first._doc").eqNullSafe(F.col("_doc"))
-    at, words, first_at = F.shiftright("_span", 32).cast("int"), F.col("_span").bitwiseAND(0xFFFFFFFF).cast("int"), F.shiftright("_first._span", 32).cast("int")
-    begin = F.when(here, F.greatest(at, first_at + words)).otherwise(at)
+    kind = docs.schema[id].dataType.simpleString()
+    every = named.mapInArrow(units, f"_late boolean, _digest long, _doc {kind}, _key long, _from int, _to int")
+    same = Window.partitionBy("_late", "_digest").orderBy("_doc", "_key", "_from")
+    marked = every.withColumn("_first", F.first(F.struct("_key", "_from", "_to")).over(same))
+    here = ~F.col("_late") & (F.col("_first._key") == F.col("_key"))
     # Where a text repeats itself with overlap, its first window stays whole.
-    marked = marked.select("_key", begin.alias("_from"), (at + words).alias("_to"), (here & (at == first_at)).alias("_kept"))
-    return marked.where("not _kept and _from < _to").select("_key", "_from", "_to")
+    begin = F.when(here, F.greatest("_from", "_first._to")).otherwise(F.col("_from"))
+    lost = F.col("_late") | ~(here & (F.col("_from") == F.col("_first._from")))
+    return marked.where(lost).select("_key", begin.alias("_from"), "_to").where("_from < _to")
 
 
 def remove_repeats(
