@@ -5,14 +5,22 @@ NFC and lower case, split into words, and each word's bytes merged by rank. A ta
 the ids of words it has met and encodes the new ones of a batch together: their symbols
 lie in one flat array, a round finds every neighbouring pair's rank by binary search over
 the sorted pair keys, merges each word's lowest-ranked pair, and words without a known
-pair leave the array. The kept words are dropped when they number 300,000, which costs
-time and changes no result. NULL and empty texts have no ids.
+pair leave the array. Long words have an array of their own, in which a round merges the
+lowest-ranked pair of all and looks up only the pairs beside it anew. The kept words are
+dropped when they number 300,000, which costs time and changes no result. NULL and empty
+texts have no ids.
+
+Which characters are letters depends on the version of Unicode. Where versions differ, the
+tokenizers library is asked, so that words are split as it splits them.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
+import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,6 +30,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from cohortlens.sources.tables import load
 
@@ -43,10 +52,28 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def recent_characters() -> tuple[re.Pattern, dict[int, str], dict[int, str]]:
+    """The characters on whose class versions of Unicode differ: a pattern that finds them, the
+    lower case of each, and in its place a letter, digit or sign of the library's class for it."""
+    every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    shown = {"L": "q", "N": "1"}
+    newer = {kind: set("".join(regex.findall(rf"\p{{{kind}}}+", every))) for kind in shown}
+    older = {kind: {c for c in every if unicodedata.category(c)[0] == kind} for kind in shown}
+    recent = "".join(sorted(set().union(*(newer[kind] ^ older[kind] for kind in shown))))
+    like = dict.fromkeys(map(ord, recent), "!")
+    for kind, sign in shown.items():
+        others = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed").pre_tokenize_str(recent)
+        like |= dict.fromkeys(map(ord, set(recent).difference(*(part for part, _ in others))), sign)
+    lower = {ord(c): normalizers.Lowercase().normalize_str(c) for c in recent}
+    return re.compile(f"[{recent}]" if recent else "(?!)"), lower, like
+
+
 class WordEncoder:
-    """Encodes words with one vocabulary; keeps what it has encoded."""
+    """Encodes words with one vocabulary; keeps what it has encoded. Words of more than ``long``
+    bytes are merged apart from the others."""
 
-    def __init__(self, text: str, keep_words: int = 300_000):
+    def __init__(self, text: str, keep_words: int = 300_000, long: int = 256):
         spec = json.loads(text)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
@@ -62,7 +89,7 @@ class WordEncoder:
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[str, bytes] = {}
-        self.keep_words = keep_words
+        self.keep_words, self.long = keep_words, long
 
     def words(self, text: str) -> list[str]:
         """The words of a text; a special token's string is one word of its own."""
@@ -74,7 +101,12 @@ class WordEncoder:
     @staticmethod
     def _plain(text: str) -> list[str]:
         # Letters are lower-cased one by one, so a capital sigma never becomes the final form.
-        return WORD.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        recent, lower, like = recent_characters()
+        if text.isascii() or not recent.search(text):
+            return WORD.findall(text)
+        text = text.translate(lower)
+        return [text[slice(*m.span())] for m in WORD.finditer(text.translate(like))]
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -100,31 +132,83 @@ class WordEncoder:
         last = np.cumsum(sizes)[sizes > 0] - 1
         ids = self.inner[symbols]
         ids[last] = self.last[symbols[last]]
+        long = (sizes > self.long)[word]
+        if long.any():
+            self._merge_long(ids[long], word[long], out)
+            ids, word = ids[~long], word[~long]
         while len(ids):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            pair = ids[:-1] << 32 | ids[1:]
-            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            hit = (self.keys[at] == pair) & (word[1:] == word[:-1])
-            rank = np.r_[np.where(hit, self.order[at], _NONE), _NONE]
+            rank = np.r_[np.where(word[1:] == word[:-1], self._ranks(ids[:-1], ids[1:]), _NONE), _NONE]
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(ids)]))
             done = best == _NONE
             if done.any():
-                flat, of = ids[done].astype("<u4"), word[done]
-                cuts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-                for i, a, b in zip(of[cuts].tolist(), cuts.tolist(), np.r_[cuts[1:], len(of)].tolist()):
-                    out[i] = flat[a:b].tobytes()
-            merge = (rank == best) & ~done
-            # In a run such as "aaa" only every other pair can merge, from the left.
-            where = np.flatnonzero(merge)
+                _keep(ids[done], word[done], out)
+            where = np.flatnonzero((rank == best) & ~done)
             if len(where):
-                run = np.flatnonzero(np.r_[True, np.diff(where) > 1])
-                place = np.arange(len(where)) - np.repeat(run, np.diff(np.r_[run, len(where)]))
-                where = where[place % 2 == 0]
+                where = _every_other(where, where + 1)
                 ids[where] = self.merged[rank[where]]
                 done[where + 1] = True
             ids, word = ids[~done], word[~done]
         return out
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, ``_NONE`` where it never merges."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where(self.keys[at] == pair, self.order[at], _NONE)
+
+    def _merge_long(self, ids: np.ndarray, word: np.ndarray, out: list[bytes]) -> None:
+        """Merges pairs in the order of their ranks, each wherever it stands. Merged symbols stay
+        in the array; ``after`` and ``before`` lead past them."""
+        n = len(ids)
+        after, before = np.arange(1, n + 1), np.arange(-1, n)
+        word, ids, gone = np.r_[word, -1], np.r_[ids, 0], np.zeros(n + 1, bool)
+        rank = np.full(n + 1, _NONE, np.int64)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            beside = after[at]
+            rank[at] = np.where(word[at] == word[beside], self._ranks(ids[at], ids[beside]), _NONE)
+            at = at[rank[at] != _NONE]
+            at = at[np.argsort(rank[at], kind="stable")]
+            for part in np.split(at, np.flatnonzero(np.diff(rank[at])) + 1) if len(at) else ():
+                lowest = int(rank[part[0]])
+                if lowest not in waiting:
+                    waiting[lowest] = []
+                    heapq.heappush(ranks, lowest)
+                waiting[lowest].append(part)
+
+        look_up(np.arange(n))
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(waiting.pop(lowest)))
+            at = at[rank[at] == lowest]
+            if not len(at):
+                continue
+            at = _every_other(at, after[at])
+            right = after[at]
+            ids[at], gone[right], rank[right] = self.merged[lowest], True, _NONE
+            after[at] = after[right]
+            before[after[at]] = at
+            look_up(np.union1d(at, before[at][before[at] >= 0]))
+        _keep(ids[:-1][~gone[:-1]], word[:-1][~gone[:-1]], out)
+
+
+def _every_other(at: np.ndarray, beside: np.ndarray) -> np.ndarray:
+    """Of equal pairs in a run such as "aaa", which share symbols, every other one from the left."""
+    run = np.flatnonzero(np.r_[True, at[1:] != beside[:-1]])
+    place = np.arange(len(at)) - np.repeat(run, np.diff(np.r_[run, len(at)]))
+    return at[place % 2 == 0]
+
+
+def _keep(ids: np.ndarray, word: np.ndarray, out: list[bytes]) -> None:
+    """Puts the ids of each word in its place."""
+    flat = ids.astype("<u4")
+    cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+    for i, a, b in zip(word[cuts].tolist(), cuts.tolist(), np.r_[cuts[1:], len(word)].tolist()):
+        out[i] = flat[a:b].tobytes()
+
 
 @lru_cache(maxsize=2)
 def encoder(text: str) -> WordEncoder:

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import byte_letters, vocabulary_text
+from cohortlens.llm.bpe import byte_letters, recent_characters, vocabulary_text
 from cohortlens.sources.tables import load
 
 # Character classes: letters, those that can follow an apostrophe, digits, others, spaces, end.
@@ -77,6 +77,8 @@ def _classes() -> np.ndarray:
     for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
         for m in regex.finditer(pattern, every):
             table[[ord(c) for c in m.group()]] = kind
+    for c, like in recent_characters()[2].items():
+        table[c] = {"q": LETTER, "1": NUMBER, "!": OTHER}[like]
     for letters, kind in (("stmd", STMD), ("r", R), ("v", V), ("l", L), ("e", E), ("'", QUOTE), (" ", BLANK)):
         table[[ord(c) for c in letters]] = kind
     return table

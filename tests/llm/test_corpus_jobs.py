@@ -53,6 +53,28 @@ def test_word_splits_of_random_text_match_the_library():
     assert counts.tolist() == [len(byte.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_characters_are_split_as_by_the_library():
+    word, byte = (bpe.vocabulary_text(n) for n in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+    one, other = Tokenizer.from_str(word), Tokenizer.from_str(byte)
+    # Those on which versions of Unicode differ, and some of all others.
+    recent = set(bpe.recent_characters()[1])
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c in recent or c % 59 == 0) and (c % 7 == 0 or c < 0x20000)]
+    texts = ["".join(f"a{c}1 " for c in every[i : i + 2000]) for i in range(0, len(every), 2000)]
+    counts = token_counts.counter(byte).count(texts)
+    for text, ids, n in zip(texts, bpe.encoder(word).ids(texts), counts):
+        assert np.frombuffer(ids, "<u4").tolist() == one.encode(text, add_special_tokens=False).ids
+        assert n == len(other.encode(text, add_special_tokens=False).ids)
+
+
+def test_long_words_match_the_library():
+    word = bpe.vocabulary_text("word_bpe_49k.json")
+    one, rng = Tokenizer.from_str(word), random.Random(3)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("a", "ab", "etaoinshrdlu", "éxyz") for n in (257, 1000, 30_000)]
+    texts += ["".join(rng.choices("etaoinshrdlucmfwyp", k=400_000)), "a" * 400_000]
+    for text, ids in zip(texts, bpe.encoder(word).ids(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == one.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_leaves_no_gaps_and_few_sequences(spark):
     rng = random.Random(1)
     lengths = [rng.choice([1, 7, 33, 34, 50, 66, 67, 99, 100, rng.randrange(1, 101)]) for _ in range(600)]
