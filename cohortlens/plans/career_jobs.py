@@ -7,10 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.clean import clean_gender
+from cohortlens.functions.clean import chamber, clean_gender, upper_trim
+from cohortlens.functions.dates import FIRST_YEAR_END, LAST_YEAR_END, year_end_years
+from cohortlens.operators.graph import checkpointed
+from cohortlens.operators.intervals import previous_row, running
+from cohortlens.operators.sequences import frequent_paths
+from cohortlens.operators.summaries import add_members, overlaps
 from cohortlens.operators.survival import log_rank, survival_table
 from cohortlens.plans.common import legislators, terms
 from cohortlens.plans.table_jobs import LATEST_PLAUSIBLE_END
+from cohortlens.sources.tables import table_root
 
 ID = "id_bioguide"
 
@@ -37,6 +43,41 @@ def service_survival_by_gender(
     return table.withColumn("log_rank", log_rank(table, "gender", "period", "F"))
 
 
+def career_stages(terms: DataFrame) -> DataFrame:
+    """``(id_bioguide, place, stage)``: every legislator's offices with state and party, such as
+    ``sen CA Harbor``, in the order served and numbered from 1. Equal neighbours are one stage;
+    terms without an office, state or party are left out."""
+    stage = F.concat(chamber("term_type"), F.lit(" "), upper_trim("state"), F.lit(" "), F.trim("party"))
+    rows = terms.dropDuplicates(["term_id"]).select(ID, "term_id", "term_start", F.year("term_start").alias("year"), stage.alias("stage"))
+    rows = previous_row(rows.where("stage is not null"), [ID], "year", ["term_start", "term_id"], ["stage"])
+    changes = rows.where("prev_stage is null or prev_stage != stage")
+    order = [F.col("term_start"), F.col("term_id")]
+    return running(changes, [ID], "year", order, F.lit(1), out="place").select(ID, "place", "stage")
+
+
+def usual_career_paths(spark: SparkSession, tables_dir: str, per_10000: int = 5) -> DataFrame:
+    """The sequences of offices, states and parties that at least two careers and at least
+    ``per_10000`` in 10,000 pass through in the same order, with or without others between."""
+    stages = checkpointed(career_stages(terms(spark, tables_dir)))
+    careers = stages.select(ID).distinct().count()
+    paths = frequent_paths(stages, ID, "place", "stage", max(2, -(-per_10000 * careers // 10_000)))
+    share = (F.col("entities") / F.lit(careers)).alias("pct_legislators")
+    return paths.select(F.array_join("path", " > ").alias("path"), F.col("entities").alias("legislators"), share)
+
+
+def yearly_carryover(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """About how many of the legislators serving at a year's end serve at a later one's. The
+    terms are added to the summaries stored under ``root`` (by default a place of the
+    extract's own), and everything is computed from these; terms added earlier aren't read."""
+    served = terms(spark, tables_dir).select(ID, F.explode(year_end_years("term_start", "term_end")).alias("base_year"))
+    root = root or table_root(spark, tables_dir, "legislators_terms", "yearly_service")
+    both = overlaps(add_members(served, "base_year", ID, root), "base_year", LAST_YEAR_END - FIRST_YEAR_END + 1)
+    return both.select(
+        "base_year", F.col("later").alias("later_year"), F.col("members").alias("serving"), F.col("shared").alias("carried_over"),
+        (F.col("shared") / F.col("members")).alias("pct_carried_over"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statement of the same result, over views named like the tables.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import century_of
 from cohortlens.functions.clean import CHAMBERS, clean_gender
 from cohortlens.operators.graph import connected_components
+from cohortlens.operators.matching import match_pairs
 from cohortlens.operators.profiling import column_profile as profile_columns
 from cohortlens.operators.profiling import duplicate_report
 from cohortlens.operators.retention import retention
@@ -157,6 +158,19 @@ def retention_by_person(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return retention(served, id_col="person_id", anchor_keys=century, by=["first_century"])
 
 
+#: What is known of a person apart from ids, and what records must share to be compared.
+PERSON_FIELDS = ("last_name", "first_name", "middle_name", "nickname", "suffix", "birthday", "gender")
+PERSON_BLOCKS = (("last_name", "first_name"), ("last_name", "birthday"), ("first_name", "birthday"), ("last_name", "first_name", "middle_name"))
+
+
+def match_legislators_without_ids(spark: SparkSession, tables_dir: str, least_probability: float = 0.5) -> DataFrame:
+    """Pairs of legislator records that denote one person by their names, birthday and gender
+    alone, for records that no other id links."""
+    records = legislators(spark, tables_dir).dropDuplicates([ID])
+    records = records.select(ID, *[F.lower(F.trim(F.col(c).cast("string"))).alias(c) for c in PERSON_FIELDS])
+    return match_pairs(records, ID, PERSON_FIELDS, PERSON_BLOCKS).where(F.col("match_probability") >= least_probability)
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named like the tables.
 

@@ -139,14 +139,16 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([_storage(spark), "cohortlens", *parts])
 
 
-def table_root(spark: SparkSession, tables_dir: str, source: str, name: str) -> str:
+def table_root(spark: SparkSession, tables_dir: str, source: str, name: str, growing: bool = False) -> str:
     """Where the table ``name`` derived from the extract ``source`` is kept unless the caller
     says otherwise: the same place in every session, and another one for another extract
-    (another path, size or time of change), so that extracts never mix."""
+    (another path, size or time of change), so that extracts never mix. With ``growing`` an
+    extract stored as a folder is the same one when files are added to it."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{source}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.getFileStatus(path)
-    extract = f"{found.getPath()} {fs.getContentSummary(path).getLength()} {found.getModificationTime()}"
+    state = "" if growing and found.isDirectory() else f" {fs.getContentSummary(path).getLength()} {found.getModificationTime()}"
+    extract = f"{found.getPath()}{state}"
     return shared_dir(spark, "tables", hashlib.sha256(extract.encode()).hexdigest()[:20], name)
 
 
