@@ -113,7 +113,8 @@ def _first_of_each(docs: list[pa.RecordBatch], found: list[tuple[np.ndarray, np.
     begin, end = spans >> 32, (spans >> 32) + (spans & 0xFFFFFFFF)
     here = ~lead & (keys[row] == keys[row[first]])
     begin = np.where(here, np.maximum(begin, end[first]), begin)
-    used = lead | ((begin < end) & ~(here & (spans == spans[first])))
+    used = np.flatnonzero(lead | ((begin < end) & ~(here & (spans == spans[first]))))
+    used = used[np.argsort(row[used], kind="stable")]  # rows of one document together compress well
     row, late = row[used], ~lead[used]
     of = rows.take(pa.array(row))
     columns = [late, np.where(late, keys[row], digests[used]), of["_doc"], of["_key"], begin[used].astype(np.int32), end[used].astype(np.int32)]
