@@ -54,8 +54,10 @@ def byte_letters() -> list[str]:
 
 @lru_cache(maxsize=1)
 def recent_characters() -> tuple[re.Pattern, dict[int, str], dict[int, str]]:
-    """The characters on whose class versions of Unicode differ: a pattern that finds them, the
-    lower case of each, and in its place a letter, digit or sign of the library's class for it."""
+    """The characters on whose class versions of Unicode differ: the lower case of each, and in
+    its place a letter, digit or sign of the library's class for it. The pattern finds texts
+    that may hold some. It takes all characters beyond the first 65,536 as one range, since a
+    search for thousands of them would be slow."""
     every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
     shown = {"L": "q", "N": "1"}
     newer = {kind: set("".join(regex.findall(rf"\p{{{kind}}}+", every))) for kind in shown}
@@ -66,7 +68,8 @@ def recent_characters() -> tuple[re.Pattern, dict[int, str], dict[int, str]]:
         others = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed").pre_tokenize_str(recent)
         like |= dict.fromkeys(map(ord, set(recent).difference(*(part for part, _ in others))), sign)
     lower = {ord(c): normalizers.Lowercase().normalize_str(c) for c in recent}
-    return re.compile(f"[{recent}]" if recent else "(?!)"), lower, like
+    near = "".join(c for c in recent if c < "\U00010000")
+    return re.compile(f"[{near}\U00010000-\U0010ffff]"), lower, like
 
 
 class WordEncoder:
