@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.clean import chamber
-from cohortlens.operators.anchor import first_terms
-from cohortlens.operators.intervals import previous_row, running
-from cohortlens.operators.skew import join_summary
+from cohortlens.operators.intervals import neighbours
 from cohortlens.plans.eviction_jobs import EXTRACT_LAST_MONTH, evictions_monthly_filled
 from cohortlens.plans.common import evictions
 from cohortlens.sources.tables import ensure_checkpoint_dir
@@ -48,43 +46,30 @@ def reelection_examples(spark: SparkSession, tables_dir: str, within_years: int
     t = t.where(F.col(ID).isNotNull()).select(
         ID, "term_id", "term_start", "term_end", chamber("term_type").alias("chamber"), "how", "party"
     )
-    # The next term in (start, term_id) order is the previous one in the reversed order.
-    rev = t.select(
-        "*",
-        (-F.year("term_start")).alias("_bucket"),
-        (-F.unix_date("term_start")).alias("_rs"),
-        (-F.col("term_id")).alias("_rid"),
-        F.col("term_start").alias("next_start"),
+    placed = neighbours(
+        t.withColumn("_bucket", F.year("term_start")), [ID], "_bucket", ["term_start", "term_id"], before=["term_end"], after=["term_start"]
     )
-    paired = previous_row(rev, [ID], "_bucket", ["_rs", "_rid"], ["next_start"], prefix="p_").drop(
-        "_bucket", "_rs", "_rid"
-    )
-    # History up to this term: the terms before it and the gap since the previous one.
-    fwd = paired.withColumn("_bucket", F.year("term_start")).withColumn("prev_end", F.col("term_end"))
-    fwd = previous_row(fwd, [ID], "_bucket", ["term_start", "term_id"], ["prev_end"], prefix="h_")
-    fwd = running(fwd, [ID], "_bucket", [F.col("term_start"), F.col("term_id")], F.lit(1), inclusive=False, out="_prior")
-    anchors = first_terms(t)
     horizon = t.agg(F.max("term_start")).first()[0]
     known_until = F.add_months(F.lit(horizon), -12 * within_years)
     length = F.datediff("term_end", "term_start")
     nominal = F.when(F.col("chamber") == "sen", 6 * 365).otherwise(2 * 365)
-    gap = F.datediff("term_start", "h_prev_end")
-    out = join_summary(fwd, anchors, [ID], F.col("term_id"), how="inner").select(
+    gap = F.datediff("term_start", "prev_term_end")
+    out = placed.select(
         ID,
         "term_id",
         "term_end",
         (F.col("chamber") == "sen").cast("double").alias("is_sen"),
         length.cast("double").alias("length_days"),
-        (F.year("term_start") - F.year("first_term")).cast("double").alias("years_in_office"),
+        (F.year("term_start") - F.year("first_term_start")).cast("double").alias("years_in_office"),
         (length < nominal - 30).cast("double").alias("short_term"),
         (F.col("how") == "special-election").cast("double").alias("special"),
         (F.col("how") == "appointment").cast("double").alias("appointed"),
         F.col("party").isNotNull().cast("double").alias("party_known"),
-        F.col("_prior").cast("double").alias("prior_terms"),
+        F.col("rows_before").cast("double").alias("prior_terms"),
         F.least(F.coalesce(gap, F.lit(3650)), F.lit(3650)).cast("double").alias("gap_before"),
         (F.coalesce(gap, F.lit(9999)) <= 1).cast("double").alias("continuing"),
-        F.col("p_next_start").alias("next_start"),
-        F.coalesce(F.col("p_next_start").between(F.col("term_end"), F.add_months("term_end", 12 * within_years)), F.lit(False))
+        F.col("next_term_start").alias("next_start"),
+        F.coalesce(F.col("next_term_start").between(F.col("term_end"), F.add_months("term_end", 12 * within_years)), F.lit(False))
         .cast("double")
         .alias("label"),
         (F.col("term_end") <= known_until).alias("observed"),

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators.intervals import merge_intervals, overlap_summary, previous_row
+from cohortlens.operators.intervals import merge_intervals, neighbours, overlap_summary, previous_row
 
 BASE = dt.date(1990, 1, 1)
 
@@ -78,3 +78,19 @@ def test_previous_row(case):
         assert got[rs[0][0]] == (None, False)
         for prev, cur in zip(rs, rs[1:]):
             assert got[cur[0]] == (prev[4], True)
+
+
+def test_neighbours(case):
+    rows, df = case
+    found = neighbours(df.withColumn("b", F.year("s")), ["who"], "b", ["s", "tie"], before=["e", "tag"], after=["s", "tag"])
+    got = {r["tie"]: (r["rows_before"], r["first_s"], r["prev_e"], r["prev_tag"], r["next_s"], r["next_tag"]) for r in found.collect()}
+    by = {}
+    for r in rows:
+        by.setdefault(r[1], []).append(r)
+    none = (None,) * 5
+    want = {}
+    for rs in by.values():
+        rs.sort(key=lambda r: (r[2], r[0]))
+        for i, (prev, cur, after) in enumerate(zip([none, *rs], rs, [*rs[1:], none])):
+            want[cur[0]] = (i, rs[0][2], prev[3], prev[4], after[2], after[4])
+    assert got == want

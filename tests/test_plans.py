@@ -4,6 +4,7 @@ pruned scans, and a hot legislator id never forming a window partition of raw ro
 import pytest
 
 from cohortlens.plans import eviction_jobs as ev
+from cohortlens.plans import model_jobs as mj
 from cohortlens.plans import retention_jobs as rj
 from cohortlens.plans import term_jobs as tm
 
@@ -47,3 +48,7 @@ def test_profiling_filter_reaches_scan(spark, sf001):
     text = plan(ev.evictions_top_postcodes(spark, sf001))
     assert "PushedFilters: [IsNotNull(residential_commercial)" in text
     assert "ReadSchema: struct<docket_number:bigint,residential_commercial:string,eviction_postcode:string>" in text
+
+
+def test_reelection_examples_send_no_summary_to_the_driver(spark, sf001):
+    assert "BroadcastExchange" not in plan(mj.reelection_examples(spark, sf001))
