@@ -52,3 +52,7 @@ def test_profiling_filter_reaches_scan(spark, sf001):
 
 def test_reelection_examples_send_no_summary_to_the_driver(spark, sf001):
     assert "BroadcastExchange" not in plan(mj.reelection_examples(spark, sf001))
+
+
+def test_year_end_curve_joins_no_expanded_years(spark, sf001):
+    assert "Join" not in plan(rj.retention_by_first_century(spark, sf001))
