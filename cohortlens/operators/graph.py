@@ -70,7 +70,9 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, gr
     ``memberships`` holds ``(group, node)`` rows; NULL groups link nothing. A group's
     members are each tied to its smallest one, never to each other."""
     members = checkpointed(memberships.where(F.col(group).isNotNull()).select(group, node).distinct())
-    first = checkpointed(members.groupBy(group).agg(F.min(node).alias("_first")))
+    # A group with a single member links nothing.
+    first = members.groupBy(group).agg(F.min(node).alias("_first"), F.max(node).alias("_last"))
+    first = checkpointed(first.where("_first < _last").drop("_last"))
     found = checkpointed(link_components(members.join(first, group), node, "_first"))
     every = nodes.select(node).distinct()
     return every.join(found, every[node] == found["node"], "left").select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,12 @@ def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def term_check_reasons(t: DataFrame, known_ids: DataFrame) -> DataFrame:
+def term_check_reasons(t: DataFrame, known_ids: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """``t`` with ``reason``: the first failed check, in the order missing end, end before
-    start, end after 2100-12-31, type not rep or sen, id not filed; NULL when all pass."""
+    start, end after 2100-12-31, type not rep or sen, id not filed; NULL when all pass.
+    ``delivered`` are the rows that ``t`` was made from, if any."""
     ids = known_ids.where(F.col(ID).isNotNull()).select(ID, F.lit(True).alias("_known")).distinct()
-    joined = join_summary(t, ids, [ID], F.col("term_id"))
+    joined = join_summary(t, ids, [ID], F.col("term_id"), counted=delivered)
     kind = F.lower(F.trim("term_type"))
     reason = (
         F.when(F.col("term_end").isNull(), "no_end")
@@ -102,7 +104,9 @@ def validate_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     a quarantine table with the failed check, both replaced on every run; returns
     ``(term_id, reason)`` for every distinct term row, read back from the two tables."""
     base = out_dir or table_root(spark, tables_dir, "legislators_terms", "validated_terms")
-    checked = term_check_reasons(terms(spark, tables_dir).distinct(), legislators(spark, tables_dir))
+    delivered = terms(spark, tables_dir)
+    checked = term_check_reasons(delivered.distinct(), legislators(spark, tables_dir), delivered)
+    checked = checked.persist(StorageLevel.DISK_ONLY)  # checked once for both tables
     cols = [c for c in checked.columns if c != "reason"]
     clean = checked.where(F.col("reason").isNull()).select(
         *[F.lower(F.trim("term_type")).alias(c) if c == "term_type" else F.col(c) for c in cols]
@@ -110,6 +114,7 @@ def validate_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     bad = checked.where(F.col("reason").isNotNull())
     clean_out = write_table(clean, f"{base}/clean_terms")
     bad_out = write_table(bad, f"{base}/quarantine_terms")
+    checked.unpersist()
     return clean_out.select("term_id", F.lit(None).cast("string").alias("reason")).unionByName(
         bad_out.select("term_id", "reason")
     )
@@ -129,18 +134,22 @@ def clean_legislators(spark: SparkSession, tables_dir: str, out_path: str | None
     return write_table(dim, path)
 
 
-def legislator_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legislator records that share an id_bioguide, a non-null id_govtrack or a non-null
-    id_icpsr, linked transitively. Each id gets the smallest id of its component and the
-    component's number of distinct ids."""
+def legislator_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id_bioguide, component)``: each id with the smallest id of the records that share an
+    id_govtrack or id_icpsr with it, transitively."""
     people = legislators(spark, tables_dir).select(ID, "id_govtrack", "id_icpsr").distinct()
     links = [
         people.where(F.col(c).isNotNull()).select(F.concat(F.lit(f"{c}:"), F.col(c).cast("string")).alias("_group"), ID)
         for c in ("id_govtrack", "id_icpsr")
     ]
-    memberships = links[0].unionByName(links[1])
-    nodes = people.select(ID).distinct()
-    labels = connected_components(nodes, memberships, ID, "_group")
+    return connected_components(people.select(ID).distinct(), links[0].unionByName(links[1]), ID, "_group")
+
+
+def legislator_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legislator records that share an id_bioguide, a non-null id_govtrack or a non-null
+    id_icpsr, linked transitively. Each id gets the smallest id of its component and the
+    component's number of distinct ids."""
+    labels = legislator_persons(spark, tables_dir)
     size = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return labels.join(size, "component").select(ID, F.col("component").alias("person_id"), "component_size")
 
@@ -151,7 +160,7 @@ def retention_by_person(spark: SparkSession, tables_dir: str, out_dir: str | Non
     counts once, from the earliest term under any of them."""
     base = out_dir or table_root(spark, tables_dir, "legislators_terms", "terms_of_persons")
     validate_terms(spark, tables_dir, base)
-    persons = legislator_identity_components(spark, tables_dir).select(ID, "person_id")
+    persons = legislator_persons(spark, tables_dir).withColumnRenamed("component", "person_id")
     checked = read_table(spark, f"{base}/clean_terms")
     served = join_summary(checked, persons, [ID], F.col("term_id"), how="inner")
     century = {"first_century": century_of("first_term")}

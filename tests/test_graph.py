@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlens.operators import graph
 from cohortlens.operators.graph import link_components
 from cohortlens.plans import table_jobs as tj
 from cohortlens.plans.common import legislators
@@ -48,3 +49,12 @@ def test_long_chain_resolves(spark):
     links = spark.range(999).selectExpr("(id * 7919) % 100003 as a", "((id + 1) * 7919) % 100003 as b")
     found = link_components(links, "a", "b").collect()
     assert len(found) == 1000 and {r["component"] for r in found} == {0}
+
+
+def test_groups_of_one_are_not_kept(spark, monkeypatch):
+    kept, checkpointed = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: kept.append(checkpointed(df)) or kept[-1])
+    nodes = spark.createDataFrame([(i,) for i in range(5)], "node int")
+    groups = spark.createDataFrame([("a", 0), ("a", 1), ("b", 2), ("c", 3), ("c", 3)], "team string, node int")
+    assert sorted(map(tuple, graph.connected_components(nodes, groups, "node", "team").collect())) == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)]
+    assert [tuple(r) for df in kept if df.columns == ["team", "_first"] for r in df.collect()] == [("a", 0)]
