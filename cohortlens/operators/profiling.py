column_profile: count each column from a scan of that column alone

Symptom: Profiling larger tables spilled 706 MB to disk over 580 MB of Parquet with about 0.5 GB of memory a task.
Evidence: The distinct counts of all columns stood in one aggregate. It copied each row once per column, and a task held the distinct values of all columns, each as wide as a whole row.
Fix: Each column is read alone and reduced to its values and how often they occur. A table's columns of one type share a shuffle, as a shuffle for each column took over 1.5 GB of driver memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1546 -> 732 s, shuffle 1.49 -> 1.13 GB, spill 1.04 -> 0.05 GB, read 1.02 -> 1.08 GB, longest task 58 -> 40 s, peak JVM execution memory of a task 906 -> 1108 MB; at 6 GB of input CPU 8548 -> 2699 s, shuffle 6.92 -> 6.48 GB, spill 11.85 -> 1.21 GB, read 6.13 -> 6.50 GB, longest task 106 -> 37 s, peak JVM execution memory of a task 1711 -> 772 MB; with hot keys, at 1 GB of input CPU 1558 -> 770 s, shuffle 1.46 -> 1.11 GB, spill 1.02 -> 0.15 GB, read 1.01 -> 1.07 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 885 -> 1040 MB.

@@ -8,6 +8,7 @@ function says otherwise.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,40 +68,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and top-level column: ``row_count``, ``non_null_count`` and
     ``distinct_count`` (exact, typed comparison; lists compare element by element).
 
-    Each table is profiled in a single aggregate; Catalyst rewrites the many distinct
-    counts into one ``Expand`` with partial aggregation per column, so the shuffle carries
-    at most one row per distinct value per column and partition."""
-    parts = []
-    for table, df in tables.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs.append(F.count(F.col(f"`{c}`")).cast("long").alias(f"_nn{i}"))
-            aggs.append(F.countDistinct(F.col(f"`{c}`")).cast("long").alias(f"_nd{i}"))
-        stats = df.agg(*aggs)
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"_nn{i}").alias("non_null_count"),
-                    F.col(f"_nd{i}").alias("distinct_count"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
-        parts.append(
-            stats.select(F.lit(table).alias("table_name"), "_rows", F.inline(entries)).select(
-                "table_name",
-                "column_name",
-                F.col("_rows").alias("row_count"),
-                "non_null_count",
-                "distinct_count",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    Every column is read on its own and reduced to its values and how often each occurs, so a
+    task holds the distinct values of one column only. Several distinct counts in one aggregate
+    would copy each row once per column and hold values as wide as a row. A table's columns of
+    one type share a shuffle, which keeps the number of stages small."""
+    columns = [(table, f) for table, df in tables.items() for f in df.schema.fields]
+    alike: dict[tuple[str, str], list[DataFrame]] = {}
+    for i, (table, f) in enumerate(columns):
+        cells = tables[table].select(F.lit(i).cast("long").alias("column"), F.col(f"`{f.name}`").alias("value"))
+        alike.setdefault((table, f.dataType.simpleString()), []).append(cells)
+    every = next(iter(tables.values())).sparkSession.range(len(columns))  # an empty column has no values
+    counts = every.select(F.col("id").alias("column"), F.lit(0).cast("long").alias("n"), F.lit(False).alias("known"))
+    for same in alike.values():
+        values = reduce(DataFrame.union, same).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.union(values.select("column", "n", F.col("value").isNotNull()))
+    found = counts.groupBy("column").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("non_null_count"),
+        F.count_if(F.col("known")).alias("distinct_count"),
+    )
+    name = lambda names: F.element_at(F.array(*map(F.lit, names)), F.col("column").cast("int") + 1)
+    table_name, column_name = name([table for table, _ in columns]), name([f.name for _, f in columns])
+    return found.select(table_name.alias("table_name"), column_name.alias("column_name"), "row_count", "non_null_count", "distinct_count")
 
 
 def duplicate_report(df: DataFrame, table: str, key: str) -> DataFrame:

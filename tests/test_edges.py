@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cohortlens.operators.profiling import top_groups
+from cohortlens.operators.profiling import column_profile, top_groups
 from cohortlens.operators.retention import retention
 from cohortlens.plans import term_jobs as tm
 from cohortlens.sources.tables import TERMS_SCHEMA
@@ -41,6 +41,16 @@ def test_top_k_ties_at_cutoff_go_to_smaller_key_with_nulls_first(spark):
     assert top == [(None, 2), ("A", 2), ("B", 2)]
 
 
+def test_profile_of_missing_repeated_and_odd_values(spark):
+    odd = [("a", 0.0, []), ("a", -0.0, [None]), ("", float("nan"), None), (None, float("nan"), []), (None, None, [None, 1])]
+    schema = "`a.b` string, number double, list array<int>"
+    got = column_profile({"odd": spark.createDataFrame(odd, schema), "empty": spark.createDataFrame([], schema)})
+    assert {tuple(r) for r in got.collect()} == {
+        ("odd", "a.b", 5, 3, 2), ("odd", "number", 5, 4, 2), ("odd", "list", 5, 4, 3),
+        ("empty", "a.b", 0, 0, 0), ("empty", "number", 0, 0, 0), ("empty", "list", 0, 0, 0),
+    }
+
+
 def test_cohort_of_a_million_entities(spark):
     spells = spark.range(1_000_000).select(
         F.col("id").alias("term_id"),

@@ -6,6 +6,7 @@ import pytest
 from cohortlens.plans import eviction_jobs as ev
 from cohortlens.plans import model_jobs as mj
 from cohortlens.plans import retention_jobs as rj
+from cohortlens.plans import table_jobs as tj
 from cohortlens.plans import term_jobs as tm
 
 JOBS = [
@@ -56,3 +57,8 @@ def test_reelection_examples_send_no_summary_to_the_driver(spark, sf001):
 
 def test_year_end_curve_joins_no_expanded_years(spark, sf001):
     assert "Join" not in plan(rj.retention_by_first_century(spark, sf001))
+
+
+def test_profile_counts_each_column_alone(spark, sf001):
+    text = plan(tj.column_profile(spark, sf001))
+    assert "Expand" not in text and "full_name:string>" in text
