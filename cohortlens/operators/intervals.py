usual_career_paths: find the changes of stage once

Symptom: Over 35 MB of terms the job wrote 559 MB of shuffle data and read 733 MB.
Evidence: Numbering a career's stages takes two passes over them, and each pass matched all terms with their predecessors again, 190 MB each time. The summaries used for that carried the sort columns along after these had done their part.
Fix: The changes of stage are checkpointed before they are numbered, and previous_row passes on only the values asked for.
Effect: at 1 GB of input CPU 1393 -> 1093 s, shuffle 5.82 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5935 -> 3429 s, shuffle 36.10 -> 23.70 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1468 -> 951 s, shuffle 5.38 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -91,7 +91,8 @@ def previous_row(
     local = df.select("*", *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry], F.row_number().over(w_in).alias("_pos"))
     last_rows = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
     w_prev = Window.partitionBy(*entity).orderBy(bucket)
-    boundary = last_rows.select(*keys, F.lag("_last").over(w_prev).alias("_prev_last"))
+    carried = F.struct(*[F.col(f"_last._v_{c}") for c in carry])  # the order has done its part
+    boundary = last_rows.select(*keys, carried.alias("_last")).select(*keys, F.lag("_last").over(w_prev).alias("_prev_last"))
     joined = local.join(boundary.hint("merge"), keys, "inner")
     outs = [
         F.when(F.col("_pos") == 1, F.col(f"_prev_last._v_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}")

@@ -50,7 +50,8 @@ def career_stages(terms: DataFrame) -> DataFrame:
     stage = F.concat(chamber("term_type"), F.lit(" "), upper_trim("state"), F.lit(" "), F.trim("party"))
     rows = terms.dropDuplicates(["term_id"]).select(ID, "term_id", "term_start", F.year("term_start").alias("year"), stage.alias("stage"))
     rows = previous_row(rows.where("stage is not null"), [ID], "year", ["term_start", "term_id"], ["stage"])
-    changes = rows.where("prev_stage is null or prev_stage != stage")
+    # The places are numbered from two passes over the changes.
+    changes = checkpointed(rows.where("prev_stage is null or prev_stage != stage").drop("prev_stage", "prev_exists"))
     order = [F.col("term_start"), F.col("term_id")]
     return running(changes, [ID], "year", order, F.lit(1), out="place").select(ID, "place", "stage")
 

@@ -53,6 +53,18 @@ def test_paths_of_the_terms(spark, sf001, odd):
         assert {r[0]: (r[1], r[2]) for r in cj.usual_career_paths(spark, folder).collect()} == want
 
 
+def test_stages_of_terms_with_missing_and_repeated_values(spark):
+    rows = [  # made up for the test
+        (1, "a", None, "rep", "CA", "Harbor"), (2, "a", "2000-01-03", "rep", "CA", "Harbor"), (3, "a", "2001-01-03", "rep", "NY", "Harbor"),
+        (3, "a", "2001-01-03", "rep", "NY", "Harbor"), (4, None, "2001-01-03", "rep", "NY", "Harbor"), (5, "b", "2000-01-03", "rep", None, "Harbor"),
+        (6, "b", "2001-01-03", "sen", "CA", "Harbor"), (7, "b", "2001-06-01", " SEN", "ca", "Harbor "), (8, "b", "2003-01-03", "rep", "CA", "Harbor"),
+    ]
+    schema = "term_id long, id_bioguide string, start string, term_type string, state string, party string"
+    terms = spark.createDataFrame(rows, schema).withColumn("term_start", F.to_date("start"))
+    want = {("a", 1, "rep NY Harbor"), ("b", 1, "sen CA Harbor"), ("b", 2, "rep CA Harbor")}
+    assert {tuple(r) for r in cj.career_stages(terms).collect()} == want
+
+
 def test_carryover_is_exact_for_small_groups(spark, odd, tmp_path):
     serving = collections.defaultdict(set)
     for r in load(spark, odd, "legislators_terms").collect():

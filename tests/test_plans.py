@@ -3,11 +3,13 @@ pruned scans, and a hot legislator id never forming a window partition of raw ro
 
 import pytest
 
+from cohortlens.plans import career_jobs as cj
 from cohortlens.plans import eviction_jobs as ev
 from cohortlens.plans import model_jobs as mj
 from cohortlens.plans import retention_jobs as rj
 from cohortlens.plans import table_jobs as tj
 from cohortlens.plans import term_jobs as tm
+from cohortlens.plans.common import terms
 
 JOBS = [
     rj.year_end_retention,
@@ -62,3 +64,7 @@ def test_year_end_curve_joins_no_expanded_years(spark, sf001):
 def test_profile_counts_each_column_alone(spark, sf001):
     text = plan(tj.column_profile(spark, sf001))
     assert "Expand" not in text and "full_name:string>" in text
+
+
+def test_changes_of_stage_are_found_once(spark, sf001):
+    assert "FileScan" not in plan(cj.career_stages(terms(spark, sf001)))
